@@ -206,16 +206,40 @@ def approx_distinct_borrowers(spark: SparkSession, folder: str, rsd: float = 0.0
 
 
 def approx_loan_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of loan amounts per month and currency."""
+    """Approximate median, 90th and 99th percentile of loan amounts per month and currency.
+
+    A mergeable percentile sketch gives one candidate amount per quantile and group. When many
+    lines share the candidate amount, the lines at or below it can overshoot the quantile's
+    rank by more than the allowed error; one more distributed pass counts them exactly and
+    falls back to the next smaller amount in that case.
+    """
+    qs = (0.5, 0.9, 0.99)
+    names = ("p50", "p90", "p99")
     loans = inputs.loans(spark, folder).where(F.col("date").isNotNull() & F.col("loan_amount").isNotNull())
-    agg = loans.groupBy(month_text("date").alias("month"), "currency_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("loan_amount", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+    loans = loans.select(month_text("date").alias("month"), "currency_type", "loan_amount")
+    sketch = loans.groupBy("month", "currency_type").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("loan_amount", list(qs), accuracy).alias("_q")
+    )
+    cand = sketch.select("month", "currency_type", "n", *[F.col("_q")[i].alias(f"_c{i}") for i in range(len(qs))])
+    j = loans.alias("l").join(
+        cand.alias("c"),
+        (F.col("l.month") == F.col("c.month")) & F.col("l.currency_type").eqNullSafe(F.col("c.currency_type")),
     )
-    return agg.select(
-        "month", "currency_type", "n",
-        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
+    a = F.col("l.loan_amount")
+    checked = j.groupBy(F.col("c.month").alias("month"), F.col("c.currency_type").alias("currency_type")).agg(
+        F.first("c.n").alias("n"),
+        *[F.first(f"c._c{i}").alias(f"_c{i}") for i in range(len(qs))],
+        *[F.count_if(a <= F.col(f"c._c{i}")).alias(f"_le{i}") for i in range(len(qs))],
+        *[F.max(F.when(a < F.col(f"c._c{i}"), a)).alias(f"_prev{i}") for i in range(len(qs))],
     )
+    tol = F.greatest(F.lit(1.0), F.col("n") * 0.01)
+    picks = [
+        F.when(
+            (F.col(f"_le{i}") - F.col("n") * q > tol) & F.col(f"_prev{i}").isNotNull(), F.col(f"_prev{i}")
+        ).otherwise(F.col(f"_c{i}")).alias(name)
+        for i, (q, name) in enumerate(zip(qs, names))
+    ]
+    return checked.select("month", "currency_type", "n", *picks)
 
 
 def heavy_hitter_customers(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
