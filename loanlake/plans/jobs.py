@@ -132,7 +132,8 @@ def _ts(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def _count(df: DataFrame) -> tuple[DataFrame, Observation]:
+def count_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count observed when it is next computed."""
     obs = Observation()
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
@@ -193,8 +194,8 @@ class DailyJobs:
         with self._task(job, table) as rec:
             lo = self.marks.get(feed.ingest_process)
             hi = to_micros(hi) if hi is not None else self.clock()
-            lines, seen = _count(in_window(self.landing[feed.name], _ts(lo), _ts(hi)))
-            rows, kept = _count(build(lines, _ts(hi)).withColumn(BATCH, F.lit(lo)))
+            lines, seen = count_rows(in_window(self.landing[feed.name], _ts(lo), _ts(hi)))
+            rows, kept = count_rows(build(lines, _ts(hi)).withColumn(BATCH, F.lit(lo)))
             self.wh.replace_partitions(table, rows, partition_by)
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
             rec.operation, rec.committed_us = "WRITE", self.clock()
@@ -255,10 +256,10 @@ class DailyJobs:
             ties = batch.groupBy("customer_id", "file_time", "InputFile", "line_no").count().where("count > 1")
             if ties.take(1):
                 raise UnorderedVersions("a customer id has two versions with the same delivery position")
-            batch, seen = _count(batch)
+            batch, seen = count_rows(batch)
             newest = latest_by_key(batch, ["customer_id"], ["file_time", "InputFile", "line_no"])
             current = self.wh.read_version(CUSTOMER_MASTER, MASTER_SCHEMA)
-            merged, kept = _count(upsert_newest(current, newest))
+            merged, kept = count_rows(upsert_newest(current, newest))
             self.wh.publish_version(CUSTOMER_MASTER, merged)
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
             rec.operation, rec.committed_us = "MERGE", self.clock()
@@ -282,10 +283,10 @@ class DailyJobs:
             rec.extra["affected_dates"] = len(dates)
             if dates:
                 in_dates = loans.where(F.col("date").isin(dates) & F.col("customer_id").isNotNull())
-                in_dates, seen = _count(in_dates)
+                in_dates, seen = count_rows(in_dates)
                 snaps = latest_by_key(non_null(drivers, ["customer_id", "date"]), ["customer_id", "date"],
                                       ["file_time", "InputFile", "line_no"])
-                features, kept = _count(enrich.enrich_as_of(in_dates, snaps))
+                features, kept = count_rows(enrich.enrich_as_of(in_dates, snaps))
                 self.wh.replace_partitions(LOAN_FEATURES, features, ["date"])
                 self._features_changed = True
                 rec.rows_read, rec.rows_written = observed(seen), observed(kept)
@@ -306,8 +307,8 @@ class DailyJobs:
             if only_if_changed and self.wh.versions(LOAN_KPIS) and not self._features_changed:
                 rec.rows_read, rec.rows_written, rec.operation = 0, 0, "CREATE OR REPLACE TABLE AS SELECT"
                 return rec
-            features, seen = _count(self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA))
-            out, kept = _count(kpis.loan_kpis(features))
+            features, seen = count_rows(self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA))
+            out, kept = count_rows(kpis.loan_kpis(features))
             self.wh.publish_version(LOAN_KPIS, out)
             self._features_changed = False
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)

@@ -14,8 +14,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from loanlake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -24,6 +22,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from loanlake.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
         "local[8]",
