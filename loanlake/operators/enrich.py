@@ -6,12 +6,12 @@ latest snapshot dated on or before the loan date. It never pairs loans with snap
 1. The distinct ``(customer_id, loan date)`` keys of the loans are taken first. A partial
    aggregate collapses them map-side, so an account carrying a large share of all loans
    contributes at most one key per day.
-2. Keys and snapshot dates of each customer are merged in date order and the last snapshot
-   date is carried forward by a running window. A customer's window holds at most two rows
-   per calendar day, however many loans it has.
-3. The resolved ``(customer_id, loan date) -> snapshot`` map is joined back to the loans on
-   the composite key. That join is many-to-one; adaptive execution broadcasts the map when its
-   measured size is small and otherwise splits skewed partitions of the loan side.
+2. Keys and snapshots of each customer are merged in date order and the last snapshot (its
+   values as one struct) is carried forward by a running window. A customer's window holds
+   at most two rows per calendar day, however many loans it has.
+3. The resolved ``(customer_id, loan date) -> snapshot values`` map is joined back to the
+   loans on the composite key. That join is many-to-one; adaptive execution broadcasts
+   the map when its measured size is small and otherwise splits skewed loan partitions.
 
 ``enrich_same_day`` is the equi-join on ``(customer_id, date)``.
 """
@@ -48,17 +48,23 @@ def enrich_as_of(loans: DataFrame, snapshots: DataFrame, snapshot_columns: Seque
     """One feature row per loan line with a snapshot on or before its date.
 
     ``loans`` are typed loan rows; ``snapshots`` are deduplicated, one per ``(customer_id, date)``.
-    Loans or snapshots with a NULL customer or date take no part.
+    Loans or snapshots with a NULL customer or date take no part. The snapshot's values
+    travel through the running window as one struct, so every feature row takes all of them
+    from the same snapshot and no second join is needed to fetch them.
     """
     loans = loans.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
-    snaps = snapshots.select("customer_id", "date", *snapshot_columns)
+    values = F.struct(*snapshot_columns)
+    snaps = snapshots.select("customer_id", "date", values.alias("_snap"))
+    struct_type = snaps.schema["_snap"].dataType
     keys = loans.select("customer_id", "date").distinct()
-    resolved = resolve_as_of(keys, snaps.select("customer_id", "date"))
-    chosen = resolved.join(
-        snaps.withColumnRenamed("date", "snap_date"), ["customer_id", "snap_date"], "inner"
-    ).drop("snap_date")
+    marks = keys.select("customer_id", "date", F.lit(None).cast(struct_type).alias("_snap"), F.lit(1).alias("_kind"))
+    marks = marks.unionByName(snaps.select("customer_id", "date", "_snap", F.lit(0).alias("_kind")))
+    # Snapshots sort before loan keys of the same date, so a same-day snapshot counts.
+    w = Window.partitionBy("customer_id").orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = marks.withColumn("_snap", F.last("_snap", ignorenulls=True).over(w))
+    chosen = carried.where((F.col("_kind") == 1) & F.col("_snap").isNotNull()).select("customer_id", "date", "_snap")
     out = loans.join(chosen, ["customer_id", "date"], "inner")
-    return out.select(*LOAN_COLUMNS, *snapshot_columns)
+    return out.select(*LOAN_COLUMNS, *[F.col(f"_snap.{c}").alias(c) for c in snapshot_columns])
 
 
 def enrich_same_day(loans: DataFrame, snapshots: DataFrame, snapshot_columns: Sequence[str] = SNAPSHOT_VALUES) -> DataFrame:

@@ -40,6 +40,7 @@ SILVER_CUSTOMERS = "silver_customers"
 CUSTOMER_MASTER = "customer_master"
 LOAN_FEATURES = "loan_features"
 LOAN_KPIS = "loan_kpis"
+SNAPSHOTS_DAILY = "snapshots_daily"
 BATCH = "batch"
 
 # Scheduler job ids of the daily jobs, in run order.
@@ -81,6 +82,9 @@ SILVER_DRIVERS_SCHEMA = T.StructType(_LOAN_FIELDS[:2] + _SNAPSHOT_FIELDS + _LINE
 SILVER_CUSTOMERS_SCHEMA = T.StructType(_CUSTOMER_FIELDS + _LINEAGE + _SOURCE + _BATCH)
 MASTER_SCHEMA = T.StructType(_CUSTOMER_FIELDS + _LINEAGE + _SOURCE)
 FEATURES_SCHEMA = T.StructType(_LOAN_FIELDS + _SNAPSHOT_FIELDS)
+SNAPSHOTS_DAILY_SCHEMA = T.StructType(
+    _LOAN_FIELDS[:2] + _SNAPSHOT_FIELDS + [T.StructField("InputFile", T.StringType())] + _SOURCE
+)
 KPI_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -100,6 +104,7 @@ TABLES = {
     CUSTOMER_MASTER: (MASTER_SCHEMA, [VERSION]),
     LOAN_FEATURES: (FEATURES_SCHEMA, ["date"]),
     LOAN_KPIS: (KPI_SCHEMA, [VERSION]),
+    SNAPSHOTS_DAILY: (SNAPSHOTS_DAILY_SCHEMA, ["date"]),
 }
 
 
@@ -190,13 +195,17 @@ class DailyJobs:
     # ------------------------------------------------------------------ silver
 
     def _silver(self, job: str, feed: Feed, table: str, build: Callable[[DataFrame, Column], DataFrame],
-                partition_by: list[str], hi: int | None, interrupt: bool) -> TaskRecord:
+                partition_by: list[str], hi: int | None, interrupt: bool,
+                after_write: Callable[[DataFrame], None] | None = None) -> TaskRecord:
         with self._task(job, table) as rec:
             lo = self.marks.get(feed.ingest_process)
             hi = to_micros(hi) if hi is not None else self.clock()
-            lines, seen = count_rows(in_window(self.landing[feed.name], _ts(lo), _ts(hi)))
+            window = in_window(self.landing[feed.name], _ts(lo), _ts(hi))
+            lines, seen = count_rows(window)
             rows, kept = count_rows(build(lines, _ts(hi)).withColumn(BATCH, F.lit(lo)))
             self.wh.replace_partitions(table, rows, partition_by)
+            if after_write is not None:
+                after_write(window)
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
             rec.operation, rec.committed_us = "WRITE", self.clock()
             if interrupt:
@@ -217,7 +226,8 @@ class DailyJobs:
             return typed.select(*clean.DRIVER_COLUMNS, at.alias("IngestedDate"), F.col("file_name").alias("InputFile"),
                                 "file_time", "line_no")
 
-        return self._silver("silver_drivers", DRIVERS, SILVER_DRIVERS, build, TABLES[SILVER_DRIVERS][1], hi, interrupt)
+        return self._silver("silver_drivers", DRIVERS, SILVER_DRIVERS, build, TABLES[SILVER_DRIVERS][1], hi, interrupt,
+                            lambda lines: merge_daily_snapshots(self.wh, lines))
 
     def silver_customers(self, hi: int | str | None = None, interrupt: bool = False) -> TaskRecord:
         """New customer lines into the change log; a record repeated within a file counts once."""
@@ -284,8 +294,8 @@ class DailyJobs:
             if dates:
                 in_dates = loans.where(F.col("date").isin(dates) & F.col("customer_id").isNotNull())
                 in_dates, seen = count_rows(in_dates)
-                snaps = latest_by_key(non_null(drivers, ["customer_id", "date"]), ["customer_id", "date"],
-                                      ["file_time", "InputFile", "line_no"])
+                # The deduplicated daily snapshots, pruned to dates that can serve these loans.
+                snaps = self.wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date") <= F.lit(max(dates)))
                 features, kept = count_rows(enrich.enrich_as_of(in_dates, snaps))
                 self.wh.replace_partitions(LOAN_FEATURES, features, ["date"])
                 self._features_changed = True
@@ -353,6 +363,26 @@ class DailyJobs:
         return self.wh.read_version(LOAN_KPIS, KPI_SCHEMA).select(*kpis.KPI_KEYS, *kpis.KPI_MEASURES)
 
 
+def merge_daily_snapshots(wh: Warehouse, lines: DataFrame) -> None:
+    """Merge a delivery of snapshot lines into the deduplicated table partitioned by snapshot date.
+
+    Only the dates present in the delivery are touched: their stored rows and the new lines
+    are reduced to the newest delivery per (customer_id, date) and those date partitions are
+    replaced. Loading a delivery twice, or deliveries in any order or grouping, gives the
+    same table. The touched dates are bounded by the calendar and listed for static
+    partition pruning.
+    """
+    new = non_null(clean.typed_drivers(lines), ["customer_id", "date"]).select(
+        *clean.DRIVER_COLUMNS, F.col("file_name").alias("InputFile"), "file_time", "line_no"
+    )
+    dates = [r["date"] for r in new.select("date").distinct().collect()]
+    if not dates:
+        return
+    stored = wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date").isin(dates)).select(*new.columns)
+    merged = latest_by_key(new.unionByName(stored), ["customer_id", "date"], ["file_time", "InputFile", "line_no"])
+    wh.replace_partitions(SNAPSHOTS_DAILY, merged, ["date"])
+
+
 def upsert_newest(target: DataFrame, source: DataFrame, key: str = "customer_id",
                   order: tuple[str, ...] = ("file_time", "InputFile", "line_no")) -> DataFrame:
     """Merge ``source`` (one row per key) into ``target`` by ``key``: a source row replaces the

@@ -14,9 +14,8 @@ from loanlake.functions.cells import utc_date
 from loanlake.functions.instants import to_micros
 from loanlake.operators import clean, late, upsert
 from loanlake.operators import watermarks as wm
-from loanlake.operators.latest import latest_by_key, non_null
 from loanlake.plans import inputs
-from loanlake.plans.jobs import BATCH
+from loanlake.plans.jobs import BATCH, SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA, merge_daily_snapshots
 from loanlake.session import new_work_folder
 from loanlake.sources.control import WATERMARKS, RunIds, RunLog, Watermarks
 from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, in_window, read_lines
@@ -71,32 +70,9 @@ def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily partitions
 
-DAILY_SNAPSHOTS = "snapshots_daily"
 DAILY_LOANS = "loans_daily"
 
 
-def load_daily_snapshots(wh: Warehouse, lines: DataFrame) -> None:
-    """Merge a delivery of snapshot lines into the table partitioned by snapshot date.
-
-    Only the dates present in the delivery are touched: their stored rows and the new lines
-    are reduced to the newest delivery per (customer_id, date) and those date partitions are
-    replaced. Loading a delivery twice, or deliveries in any order or grouping, gives the
-    same table. The touched dates are bounded by the calendar and listed for static
-    partition pruning.
-    """
-    new = non_null(clean.typed_drivers(lines), ["customer_id", "date"]).select(
-        *clean.DRIVER_COLUMNS, F.col("file_name").alias("InputFile"), "file_time", "line_no"
-    )
-    dates = [r["date"] for r in new.select("date").distinct().collect()]
-    if not dates:
-        return
-    if wh.exists(DAILY_SNAPSHOTS):
-        stored = wh.read(DAILY_SNAPSHOTS).where(F.col("date").isin(dates)).select(*new.columns)
-        new = new.unionByName(stored)
-    merged = latest_by_key(new, ["customer_id", "date"], ["file_time", "InputFile", "line_no"])
-    wh.replace_partitions(DAILY_SNAPSHOTS, merged, ["date"])
-
-
 def driver_daily_partitions(spark: SparkSession, folder: str, split: str = "2024-02-15 00:00:00") -> DataFrame:
     """Snapshots kept deduplicated in date partitions, loaded as two deliveries and then the
     first delivery again; the result equals the newest delivery per (customer_id, date)."""
@@ -105,8 +81,8 @@ def driver_daily_partitions(spark: SparkSession, folder: str, split: str = "2024
     first = in_window(lines, None, _ts(to_micros(split)))
     second = in_window(lines, _ts(to_micros(split)), None)
     for delivery in (second, first, first):
-        load_daily_snapshots(wh, delivery)
-    return wh.read(DAILY_SNAPSHOTS).select(*clean.DRIVER_COLUMNS, "InputFile")
+        merge_daily_snapshots(wh, delivery)
+    return wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).select(*clean.DRIVER_COLUMNS, "InputFile")
 
 
 def load_daily_loans(wh: Warehouse, lines: DataFrame) -> None:
