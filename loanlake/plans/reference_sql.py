@@ -462,3 +462,15 @@ SELECT date, customer_id, monthly_salary, health_score, current_debt, category,
 FROM ({SNAPSHOTS}) s"""
 
 LOAN_DAILY_PARTITIONS_SQL = SILVER_LOANS_SQL
+
+ENRICHMENT_COVERAGE_DAILY_SQL = f"""
+WITH l AS (SELECT * FROM ({LOANS}) x WHERE customer_id IS NOT NULL AND date IS NOT NULL),
+f AS ({FEATURES})
+SELECT l.date, count(*) AS loans, coalesce(any_value(e.n), 0) AS enriched,
+       coalesce(any_value(e.n), 0) / count(*) AS coverage
+FROM l LEFT JOIN (SELECT date, count(*) AS n FROM f GROUP BY date) e ON e.date = l.date
+GROUP BY l.date"""
+
+SEGMENT_MIX_DAILY_SQL = f"""
+SELECT date, category, count(*) AS customers, count(*) / sum(count(*)) OVER (PARTITION BY date) AS share
+FROM ({SNAPSHOTS}) s GROUP BY date, category"""

@@ -76,6 +76,26 @@ def loans_without_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def enrichment_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loan date: loan lines with a customer, how many can be enriched, and the share."""
+    loans = inputs.loans(spark, folder).where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+    unmatched = enrich.unmatched_loans(loans, inputs.snapshots(spark, folder))
+    total = loans.groupBy("date").agg(F.count(F.lit(1)).alias("loans"))
+    missing = unmatched.groupBy("date").agg(F.count(F.lit(1)).alias("_missing"))
+    out = total.join(missing, "date", "left").select(
+        "date", "loans", (F.col("loans") - F.coalesce("_missing", F.lit(0))).alias("enriched")
+    )
+    return out.withColumn("coverage", (F.col("enriched") / F.col("loans")).cast("double"))
+
+
+def segment_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot date: customers per segment (after defaults) and the segment's share."""
+    snaps = inputs.snapshots(spark, folder)
+    per = snaps.groupBy("date", "category").agg(F.count(F.lit(1)).alias("customers"))
+    day_total = F.sum("customers").over(Window.partitionBy("date"))
+    return per.select("date", "category", "customers", (F.col("customers") / day_total).cast("double").alias("share"))
+
+
 # ---------------------------------------------------------------- snapshots
 
 
