@@ -6,7 +6,8 @@ all lines. The two differ for exactly the loans an incremental feature job must
 
 "Latest date on or before the loan date, among lines delivered by ``t``" is a two-sided
 dominance query that a single running window cannot express, so each customer's loan keys
-and snapshot lines are co-grouped and resolved with NumPy in one pandas call. A customer's
+and snapshot lines are co-grouped and resolved in one pandas call by a sweep over delivery
+time with a prefix-maximum tree over snapshot dates. A customer's
 group holds its distinct ``(loan date, delivery time)`` keys and its snapshot lines, both
 bounded by days of history times deliveries, never by the number of loans, so the largest
 account in the book is as cheap as any other.
@@ -35,19 +36,60 @@ RESOLVED_SCHEMA = (
 )
 
 
-def _choose(snap_dates: np.ndarray, snap_rank: np.ndarray, eligible: np.ndarray, loan_dates: np.ndarray):
-    """Per loan key: index of the chosen snapshot line (or -1) among eligible lines.
+class _PrefixMax:
+    """Fenwick tree of running maxima over positions 1..n (-1 when nothing was added)."""
 
-    The chosen line has the greatest snapshot date on or before the loan date and, for that
-    date, the latest delivery position (``snap_rank``).
+    def __init__(self, n: int):
+        self.tree = [-1] * (n + 1)
+
+    def add(self, pos: int, value: int) -> None:
+        while pos < len(self.tree):
+            if value > self.tree[pos]:
+                self.tree[pos] = value
+            pos += pos & -pos
+
+    def best(self, pos: int) -> int:
+        out = -1
+        while pos > 0:
+            if self.tree[pos] > out:
+                out = self.tree[pos]
+            pos -= pos & -pos
+        return out
+
+
+def _sweep(snap_dates: np.ndarray, snap_times: np.ndarray, loan_dates: np.ndarray, loan_times: np.ndarray | None):
+    """Per loan key: index of the chosen snapshot line, or -1.
+
+    Lines are in delivery order (their index is the delivery rank). The chosen line has the
+    greatest snapshot date on or before the loan date and, for that date, the latest delivery
+    among lines delivered by the key's time (all lines when ``loan_times`` is None). Keys are
+    answered in delivery-time order while lines are added to a prefix-maximum tree over the
+    customer's distinct snapshot dates, so the work is O((keys + lines) log dates).
     """
-    ok = eligible & (snap_dates[None, :] <= loan_dates[:, None])
-    # Order lines by (date, delivery position): a single sortable score per line.
-    score = snap_dates.astype(np.int64) * (len(snap_rank) + 1) + snap_rank
-    masked = np.where(ok, score[None, :], -1)
-    best = masked.argmax(axis=1)
-    found = masked[np.arange(len(loan_dates)), best] >= 0
-    return np.where(found, best, -1)
+    days = np.unique(snap_dates)
+    slot = np.searchsorted(days, snap_dates) + 1
+    width = len(snap_dates) + 1
+    score = slot.astype(np.int64) * width + np.arange(len(snap_dates))
+    limit = np.searchsorted(days, loan_dates, side="right")
+    tree = _PrefixMax(len(days))
+    out = np.full(len(loan_dates), -1, dtype=np.int64)
+    if loan_times is None:
+        for i in range(len(snap_dates)):
+            tree.add(int(slot[i]), int(score[i]))
+        order, times = range(len(loan_dates)), None
+    else:
+        order, times = np.argsort(loan_times, kind="mergesort"), loan_times
+    line_order = np.argsort(snap_times, kind="mergesort") if times is not None else None
+    nxt = 0
+    for k in order:
+        if times is not None:
+            while nxt < len(line_order) and snap_times[line_order[nxt]] <= times[k]:
+                j = line_order[nxt]
+                tree.add(int(slot[j]), int(score[j]))
+                nxt += 1
+        best = tree.best(int(limit[k]))
+        out[k] = best % width if best >= 0 else -1
+    return out
 
 
 def _resolve(keys: pd.DataFrame, snaps: pd.DataFrame) -> pd.DataFrame:
@@ -66,9 +108,8 @@ def _resolve(keys: pd.DataFrame, snaps: pd.DataFrame) -> pd.DataFrame:
         snaps = snaps.sort_values(["file_time", "file_name", "line_no"], kind="mergesort").reset_index(drop=True)
         snap_dates = pd.to_datetime(snaps["date"]).values.astype("datetime64[D]").astype(np.int64)
         snap_times = pd.to_datetime(snaps["file_time"], utc=True).values.astype("datetime64[us]").astype(np.int64)
-        rank = np.arange(len(snaps), dtype=np.int64)
-        final_idx = _choose(snap_dates, rank, np.ones((n, len(snaps)), dtype=bool), loan_dates)
-        known_idx = _choose(snap_dates, rank, snap_times[None, :] <= loan_times[:, None], loan_dates)
+        final_idx = _sweep(snap_dates, snap_times, loan_dates, None)
+        known_idx = _sweep(snap_dates, snap_times, loan_dates, loan_times)
         vals = snaps[list(SNAPSHOT_VALUES)]
 
     def dates(idx: np.ndarray) -> list:
