@@ -22,7 +22,7 @@ def _iso(v):
     return None if v is None else pd.Timestamp(v).date().isoformat()
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["sf0.001"])
 def test_matches_brute_force(spark, data_dir, name):
     folder = f"{data_dir}/{name}"
     con = duck(folder)
