@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from loanlake.functions.instants import to_micros
 from loanlake.operators import clean, enrich, kpis
-from loanlake.operators.latest import latest_by_key, non_null
+from loanlake.operators.latest import latest_by_key, latest_by_key_strict, non_null
 from loanlake.sources.control import RunIds, RunLog, Watermarks
 from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, in_window
 from loanlake.sources.warehouse import VERSION, Warehouse
@@ -98,7 +98,7 @@ KPI_SCHEMA = T.StructType(
 
 # Tables of the daily jobs: stored schema and partition columns.
 TABLES = {
-    SILVER_LOANS: (SILVER_LOANS_SCHEMA, ["date", BATCH]),
+    SILVER_LOANS: (SILVER_LOANS_SCHEMA, [BATCH]),
     SILVER_DRIVERS: (SILVER_DRIVERS_SCHEMA, [BATCH]),
     SILVER_CUSTOMERS: (SILVER_CUSTOMERS_SCHEMA, [BATCH]),
     CUSTOMER_MASTER: (MASTER_SCHEMA, [VERSION]),
@@ -112,8 +112,8 @@ class Interrupted(RuntimeError):
     """Raised to stop a job between its table write and its bookmark advance."""
 
 
-class UnorderedVersions(ValueError):
-    """Raised when a batch holds two versions of one key that delivery order cannot rank."""
+# Failure raised by the master merge when delivery order cannot rank two versions of an id.
+UNORDERED = "a customer id has two versions with the same delivery position"
 
 
 @dataclass
@@ -214,9 +214,13 @@ class DailyJobs:
         return rec
 
     def silver_loans(self, hi: int | str | None = None, interrupt: bool = False) -> TaskRecord:
-        """New loan lines, typed, with lineage; partitioned by business date and batch."""
-        return self._silver("silver_loans", LOANS, SILVER_LOANS, clean.silver_loans, TABLES[SILVER_LOANS][1], hi,
-                            interrupt)
+        """New loan lines, typed, with lineage; one partition per batch, rows sorted by business
+        date within each file so that reads of a few dates skip the other row groups."""
+
+        def build(lines: DataFrame, at: Column) -> DataFrame:
+            return clean.silver_loans(lines, at).sortWithinPartitions("date")
+
+        return self._silver("silver_loans", LOANS, SILVER_LOANS, build, TABLES[SILVER_LOANS][1], hi, interrupt)
 
     def silver_drivers(self, hi: int | str | None = None, interrupt: bool = False) -> TaskRecord:
         """New snapshot lines, defaulted and flagged, with lineage and source order."""
@@ -263,11 +267,8 @@ class DailyJobs:
                 rec.rows_read, rec.rows_written, rec.operation = 0, 0, "MERGE"
                 self.marks.set(CUSTOMERS.transform_process, hi)
                 return
-            ties = batch.groupBy("customer_id", "file_time", "InputFile", "line_no").count().where("count > 1")
-            if ties.take(1):
-                raise UnorderedVersions("a customer id has two versions with the same delivery position")
             batch, seen = count_rows(batch)
-            newest = latest_by_key(batch, ["customer_id"], ["file_time", "InputFile", "line_no"])
+            newest = latest_by_key_strict(batch, ["customer_id"], ["file_time", "InputFile", "line_no"], UNORDERED)
             current = self.wh.read_version(CUSTOMER_MASTER, MASTER_SCHEMA)
             merged, kept = count_rows(upsert_newest(current, newest))
             self.wh.publish_version(CUSTOMER_MASTER, merged)
@@ -400,10 +401,15 @@ def upsert_newest(target: DataFrame, source: DataFrame, key: str = "customer_id"
 def affected_dates(all_loans: DataFrame, new_loans: DataFrame, new_snapshots: DataFrame) -> list:
     """Loan dates whose features change: dates of new loans, and dates of stored loans whose
     customer gained a snapshot dated on or before them. The result is bounded by the
-    calendar, so it is collected to plan static partition pruning.
+    calendar, so it is collected to plan static partition pruning; stored loans are read
+    only from the date partitions on or after the earliest new snapshot.
     """
     d_new = non_null(new_loans, ["customer_id", "date"]).select("date").distinct()
+    earliest = new_snapshots.agg(F.min("date").alias("d")).first()["d"]
+    if earliest is None:
+        return sorted(r["date"] for r in d_new.collect())
     first_new = new_snapshots.groupBy("customer_id").agg(F.min("date").alias("_from"))
-    keys = non_null(all_loans, ["customer_id", "date"]).select("customer_id", "date").distinct()
+    recent = all_loans.where(F.col("date") >= F.lit(earliest))
+    keys = non_null(recent, ["customer_id", "date"]).select("customer_id", "date").distinct()
     d_snap = keys.join(first_new, "customer_id").where(F.col("date") >= F.col("_from")).select("date").distinct()
     return sorted(r["date"] for r in d_new.union(d_snap).distinct().collect())

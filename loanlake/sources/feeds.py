@@ -66,8 +66,10 @@ def read_csv_landing(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Landed lines of a feed from a folder of headered CSV files.
 
     Cells bind by position under the feed's fixed all-text schema, whatever the header says.
-    Quoted cells may hold line breaks. CSV carries no line numbers, so ``line_no`` is NULL;
-    ``file_time`` is the file's modification time, which file pruning can use.
+    Quoted cells may hold line breaks, so each file is parsed whole by one task (delivery
+    files are many and moderate in size). ``file_name`` is the file's full path and
+    ``file_time`` its modification time, which prunes files before they are opened. CSV
+    carries no line numbers, so ``line_no`` is NULL.
     """
     raw = (
         spark.read.schema(feed.cell_schema())
@@ -78,7 +80,7 @@ def read_csv_landing(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     )
     return raw.select(
         *feed.cells,
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.lit(None).cast("int").alias("line_no"),
     )
