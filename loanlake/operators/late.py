@@ -57,6 +57,22 @@ class _PrefixMax:
         return out
 
 
+# Above this many (key, line) cells per customer the sweep replaces the dense comparison.
+DENSE_LIMIT = 1_000_000
+
+
+def _dense(snap_dates: np.ndarray, snap_times: np.ndarray, loan_dates: np.ndarray, loan_times: np.ndarray | None):
+    """Same choice as ``_sweep`` by comparing every key with every line at once (small customers)."""
+    ok = snap_dates[None, :] <= loan_dates[:, None]
+    if loan_times is not None:
+        ok &= snap_times[None, :] <= loan_times[:, None]
+    score = snap_dates.astype(np.int64) * (len(snap_dates) + 1) + np.arange(len(snap_dates))
+    masked = np.where(ok, score[None, :], -1)
+    best = masked.argmax(axis=1)
+    found = masked[np.arange(len(loan_dates)), best] >= 0
+    return np.where(found, best, -1)
+
+
 def _sweep(snap_dates: np.ndarray, snap_times: np.ndarray, loan_dates: np.ndarray, loan_times: np.ndarray | None):
     """Per loan key: index of the chosen snapshot line, or -1.
 
@@ -108,8 +124,9 @@ def _resolve(keys: pd.DataFrame, snaps: pd.DataFrame) -> pd.DataFrame:
         snaps = snaps.sort_values(["file_time", "file_name", "line_no"], kind="mergesort").reset_index(drop=True)
         snap_dates = pd.to_datetime(snaps["date"]).values.astype("datetime64[D]").astype(np.int64)
         snap_times = pd.to_datetime(snaps["file_time"], utc=True).values.astype("datetime64[us]").astype(np.int64)
-        final_idx = _sweep(snap_dates, snap_times, loan_dates, None)
-        known_idx = _sweep(snap_dates, snap_times, loan_dates, loan_times)
+        choose = _dense if n * len(snaps) <= DENSE_LIMIT else _sweep
+        final_idx = choose(snap_dates, snap_times, loan_dates, None)
+        known_idx = choose(snap_dates, snap_times, loan_dates, loan_times)
         vals = snaps[list(SNAPSHOT_VALUES)]
 
     def dates(idx: np.ndarray) -> list:

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from compare import duck, mismatches, spark_rows
+from loanlake.operators import late
 from loanlake.plans import reference_sql, tables
 
 VALUES = ["monthly_salary", "health_score", "current_debt", "category", "risky_customer_flag"]
@@ -22,9 +23,10 @@ def _iso(v):
     return None if v is None else pd.Timestamp(v).date().isoformat()
 
 
-@pytest.mark.parametrize("name", ["sf0.001"])
-def test_matches_brute_force(spark, data_dir, name):
-    folder = f"{data_dir}/{name}"
+@pytest.mark.parametrize("dense_limit", [late.DENSE_LIMIT, 0])
+def test_matches_brute_force(spark, data_dir, dense_limit, monkeypatch):
+    monkeypatch.setattr(late, "DENSE_LIMIT", dense_limit)
+    folder = f"{data_dir}/sf0.001"
     con = duck(folder)
     loans = con.sql(f"SELECT * FROM ({reference_sql.LOANS}) WHERE customer_id IS NOT NULL AND date IS NOT NULL").df()
     snaps = con.sql(f"SELECT * FROM ({reference_sql.DRIVERS}) WHERE customer_id IS NOT NULL AND date IS NOT NULL").df()
