@@ -18,6 +18,7 @@ and re-raises. Only bookmarks, counts and the list of affected dates reach the S
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -34,6 +35,8 @@ from loanlake.sources.control import RunIds, RunLog, Watermarks
 from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, in_window
 from loanlake.sources.warehouse import VERSION, Warehouse
 
+LOG = logging.getLogger("loanlake.jobs")
+
 SILVER_LOANS = "silver_loans"
 SILVER_DRIVERS = "silver_drivers"
 SILVER_CUSTOMERS = "silver_customers"
@@ -184,6 +187,7 @@ class DailyJobs:
         end = self.clock()
         self.runlog.audit(ids, "Success", target, rec.operation, rec.rows_read, rec.rows_written, start, end,
                           rec.committed_us)
+        LOG.info("%s: read %s, wrote %s %s", job, rec.rows_read, rec.rows_written, rec.extra or "")
 
     def setup(self) -> None:
         """Create missing tables (empty) and seed missing bookmarks; existing data is never touched."""
@@ -196,17 +200,23 @@ class DailyJobs:
 
     def _silver(self, job: str, feed: Feed, table: str, build: Callable[[DataFrame, Column], DataFrame],
                 partition_by: list[str], hi: int | None, interrupt: bool,
-                after_write: Callable[[DataFrame], None] | None = None) -> TaskRecord:
+                after_write: Callable[[DataFrame], None] | None = None,
+                checks: dict[str, Column] | None = None) -> TaskRecord:
         with self._task(job, table) as rec:
             lo = self.marks.get(feed.ingest_process)
             hi = to_micros(hi) if hi is not None else self.clock()
             window = in_window(self.landing[feed.name], _ts(lo), _ts(hi))
             lines, seen = count_rows(window)
             rows, kept = count_rows(build(lines, _ts(hi)).withColumn(BATCH, F.lit(lo)))
+            quality = Observation()
+            if checks:
+                rows = rows.observe(quality, *[cond.alias(name) for name, cond in checks.items()])
             self.wh.replace_partitions(table, rows, partition_by)
             if after_write is not None:
                 after_write(window)
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
+            for name in checks or {}:
+                rec.extra[name] = observed(quality, name)
             rec.operation, rec.committed_us = "WRITE", self.clock()
             if interrupt:
                 raise Interrupted(f"{job} stopped after writing batch {lo} before advancing its bookmark")
@@ -220,7 +230,9 @@ class DailyJobs:
         def build(lines: DataFrame, at: Column) -> DataFrame:
             return clean.silver_loans(lines, at).sortWithinPartitions("date")
 
-        return self._silver("silver_loans", LOANS, SILVER_LOANS, build, TABLES[SILVER_LOANS][1], hi, interrupt)
+        checks = {"unparsed_dates": F.count_if(F.col("date").isNull())}
+        return self._silver("silver_loans", LOANS, SILVER_LOANS, build, TABLES[SILVER_LOANS][1], hi, interrupt,
+                            checks=checks)
 
     def silver_drivers(self, hi: int | str | None = None, interrupt: bool = False) -> TaskRecord:
         """New snapshot lines, defaulted and flagged, with lineage and source order."""

@@ -103,3 +103,19 @@ def test_ingest_bookmarks_cannot_be_rewound(spark, small, scratch):
         jobs.marks.rewind("Ingest transactions", 0)
     jobs.marks.rewind("transform transactions", to_micros("2024-02-01 00:00:00"))
     assert jobs.marks.refresh()["transform transactions"] == to_micros("2024-02-01 00:00:00")
+
+
+def test_silver_loans_counts_unparsed_dates(spark, small, scratch):
+    jobs = _jobs(spark, small, scratch)
+    rec = jobs.silver_loans(LATER)
+    expected = jobs.silver_loans_table().where(F.col("date").isNull()).count()
+    assert rec.extra["unparsed_dates"] == expected > 0
+
+
+def test_feature_job_counts_loans_without_snapshot(spark, small, scratch):
+    jobs = _jobs(spark, small, scratch)
+    jobs.silver_drivers(LATER)
+    jobs.silver_loans(LATER)
+    rec = jobs.loan_features()
+    assert rec.extra["loans_without_snapshot"] == reports.loans_without_snapshot(spark, small).agg(
+        F.sum("unmatched_loans")).first()[0]
