@@ -10,7 +10,8 @@
    merged master as a new version.
 3. ``loan_features`` recomputes the loan dates touched by new loans or new snapshots and
    replaces exactly those date partitions of the feature table.
-4. ``gold_loan_kpis`` rebuilds the KPI table from all features.
+4. ``gold_loan_kpis`` rebuilds the KPI table (partitioned by date) from the features; in a
+   daily run only the dates the feature job rewrote are recomputed.
 
 Every job writes one audit row; a failing job writes an error row and a ``Failed`` audit row
 and re-raises. Only bookmarks, counts and the list of affected dates reach the Spark driver.
@@ -106,7 +107,7 @@ TABLES = {
     SILVER_CUSTOMERS: (SILVER_CUSTOMERS_SCHEMA, [BATCH]),
     CUSTOMER_MASTER: (MASTER_SCHEMA, [VERSION]),
     LOAN_FEATURES: (FEATURES_SCHEMA, ["date"]),
-    LOAN_KPIS: (KPI_SCHEMA, [VERSION]),
+    LOAN_KPIS: (KPI_SCHEMA, ["date"]),
     SNAPSHOTS_DAILY: (SNAPSHOTS_DAILY_SCHEMA, ["date"]),
 }
 
@@ -164,7 +165,6 @@ class DailyJobs:
         self.clock = clock or (lambda: time.time_ns() // 1000)
         self.job_run_id = job_run_id if job_run_id is not None else self.clock()
         self._task_counter = 0
-        self._features_changed = True
 
     # ------------------------------------------------------------------ run bookkeeping
 
@@ -303,15 +303,14 @@ class DailyJobs:
             new_loans = loans.where(F.col("IngestedDate") > _ts(lo_l))
             new_snaps = non_null(drivers.where(F.col("IngestedDate") > _ts(lo_d)), ["customer_id", "date"])
             dates = affected_dates(loans, new_loans, new_snaps)
-            rec.extra["affected_dates"] = len(dates)
+            rec.extra["dates"] = dates
             if dates:
                 in_dates = loans.where(F.col("date").isin(dates) & F.col("customer_id").isNotNull())
                 in_dates, seen = count_rows(in_dates)
                 # The deduplicated daily snapshots, pruned to dates that can serve these loans.
                 snaps = self.wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date") <= F.lit(max(dates)))
                 features, kept = count_rows(enrich.enrich_as_of(in_dates, snaps))
-                self.wh.replace_partitions(LOAN_FEATURES, features, ["date"])
-                self._features_changed = True
+                self.wh.replace_partitions(LOAN_FEATURES, features, ["date"], rebalance=True)
                 rec.rows_read, rec.rows_written = observed(seen), observed(kept)
                 rec.extra["loans_without_snapshot"] = rec.rows_read - rec.rows_written
             else:
@@ -320,22 +319,27 @@ class DailyJobs:
             self.marks.set_many([(LOANS.transform_process, hi_l), (DRIVERS.transform_process, hi_d)])
         return rec
 
-    def gold_loan_kpis(self, only_if_changed: bool = False) -> TaskRecord:
-        """Rebuild the KPI table in full from the feature table.
+    def gold_loan_kpis(self, dates: list | None = None) -> TaskRecord:
+        """Rebuild the KPI table from the feature table.
 
-        With ``only_if_changed`` the rebuild is skipped when the features have not been
-        rewritten since the last published KPI version (the audit row records 0 rows).
+        KPI groups include the loan date, so the KPIs of a date depend only on that date's
+        feature partition. Without ``dates`` every date is rebuilt; with ``dates`` (the dates
+        the feature job rewrote) only those KPI partitions are recomputed and replaced, which
+        gives the same table as a full rebuild. Each date partition is replaced atomically.
         """
         with self._task("gold_loan_kpis", LOAN_KPIS) as rec:
-            if only_if_changed and self.wh.versions(LOAN_KPIS) and not self._features_changed:
-                rec.rows_read, rec.rows_written, rec.operation = 0, 0, "CREATE OR REPLACE TABLE AS SELECT"
-                return rec
-            features, seen = count_rows(self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA))
+            rec.operation = "CREATE OR REPLACE TABLE AS SELECT"
+            features = self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA)
+            if dates is not None:
+                if not dates:
+                    rec.rows_read, rec.rows_written = 0, 0
+                    return rec
+                features = features.where(F.col("date").isin(dates))
+            features, seen = count_rows(features)
             out, kept = count_rows(kpis.loan_kpis(features))
-            self.wh.publish_version(LOAN_KPIS, out)
-            self._features_changed = False
+            self.wh.replace_partitions(LOAN_KPIS, out, ["date"], rebalance=True)
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
-            rec.operation, rec.committed_us = "CREATE OR REPLACE TABLE AS SELECT", self.clock()
+            rec.committed_us = self.clock()
         return rec
 
     # ------------------------------------------------------------------ orchestration
@@ -344,14 +348,16 @@ class DailyJobs:
         """The six jobs in order at one run time; the first failure stops the rest (and re-raises)."""
         hi = to_micros(hi) if hi is not None else self.clock()
         with self.runlog.batched():
-            return {
+            out = {
                 "silver_customers": self.silver_customers(hi),
                 "silver_drivers": self.silver_drivers(hi),
                 "silver_loans": self.silver_loans(hi),
                 "customer_master": self.customer_master(),
                 "loan_features": self.loan_features(),
-                "gold_loan_kpis": self.gold_loan_kpis(only_if_changed=True),
             }
+            # Only the rewritten feature dates can change KPI rows.
+            out["gold_loan_kpis"] = self.gold_loan_kpis(out["loan_features"].extra.get("dates", []))
+            return out
 
     # ------------------------------------------------------------------ outputs
 
@@ -373,7 +379,7 @@ class DailyJobs:
         return self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA).select(*enrich.FEATURE_COLUMNS)
 
     def kpi_table(self) -> DataFrame:
-        return self.wh.read_version(LOAN_KPIS, KPI_SCHEMA).select(*kpis.KPI_KEYS, *kpis.KPI_MEASURES)
+        return self.wh.read(LOAN_KPIS, KPI_SCHEMA).select(*kpis.KPI_KEYS, *kpis.KPI_MEASURES)
 
 
 def merge_daily_snapshots(wh: Warehouse, lines: DataFrame) -> None:
@@ -393,7 +399,7 @@ def merge_daily_snapshots(wh: Warehouse, lines: DataFrame) -> None:
         return
     stored = wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date").isin(dates)).select(*new.columns)
     merged = latest_by_key(new.unionByName(stored), ["customer_id", "date"], ["file_time", "InputFile", "line_no"])
-    wh.replace_partitions(SNAPSHOTS_DAILY, merged, ["date"])
+    wh.replace_partitions(SNAPSHOTS_DAILY, merged, ["date"], rebalance=True)
 
 
 def upsert_newest(target: DataFrame, source: DataFrame, key: str = "customer_id",

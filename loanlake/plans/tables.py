@@ -96,7 +96,7 @@ def load_daily_loans(wh: Warehouse, lines: DataFrame) -> None:
         *clean.LOAN_COLUMNS, F.col("file_name").alias("InputFile"),
         F.date_format(utc_date("file_time"), "yyyyMMdd").cast("int").alias("delivery"),
     )
-    wh.replace_partitions(DAILY_LOANS, typed, ["date", "delivery"])
+    wh.replace_partitions(DAILY_LOANS, typed, ["date", "delivery"], rebalance=True)
 
 
 def loan_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,8 +98,15 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame, by: Sequence[str]) -> None:
-        """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
+    def replace_partitions(self, name: str, df: DataFrame, by: Sequence[str], rebalance: bool = False) -> None:
+        """Replace exactly the partitions present in ``df``; other partitions stay as they are.
+
+        With ``rebalance`` the rows are first rebalanced by the partition columns (adaptive
+        execution sizes the output tasks and splits a value holding many rows), so each
+        partition gets a few well-sized files instead of one file per upstream task.
+        """
+        if rebalance:
+            df = df.hint("rebalance", *by)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
