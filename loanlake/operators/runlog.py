@@ -111,3 +111,18 @@ def task_run_summary(task_runs: DataFrame) -> DataFrame:
         F.avg(duration).cast("double").alias("avg_duration_s"),
         F.max(duration).cast("double").alias("max_duration_s"),
     )
+
+
+def history_from_audit(audit: DataFrame) -> DataFrame:
+    """Each table's write history from the library's own audit rows: successful runs that
+    wrote a table, versions numbered 0, 1, ... in commit order."""
+    done = audit.where((F.col("status") == "Success") & F.col("time_stamp").isNotNull())
+    w = Window.partitionBy("target").orderBy("time_stamp", "taskRunId")
+    return done.select(
+        "target",
+        (F.row_number().over(w) - 1).cast("long").alias("version"),
+        "operation",
+        F.col("time_stamp").alias("timestamp"),
+        F.coalesce(F.col("rows_written"), F.lit(0)).cast("long").alias("num_output_rows"),
+        F.col("taskRunId").alias("task_run_id"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from loanlake.functions.instants import INITIAL_WATERMARK, to_micros
 from loanlake.operators import watermarks as wm
+from loanlake.operators.runlog import history_from_audit
 from loanlake.sources.warehouse import Warehouse
 
 WATERMARKS = "_control/watermarks"
@@ -186,3 +187,7 @@ class RunLog:
 
     def error_rows(self) -> DataFrame:
         return self.wh.read(ERRORS, ERROR_SCHEMA)
+
+    def write_history(self) -> DataFrame:
+        """Versions of every table written by audited runs, in commit order."""
+        return history_from_audit(self.audit_rows())

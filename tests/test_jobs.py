@@ -119,3 +119,12 @@ def test_feature_job_counts_loans_without_snapshot(spark, small, scratch):
     rec = jobs.loan_features()
     assert rec.extra["loans_without_snapshot"] == reports.loans_without_snapshot(spark, small).agg(
         F.sum("unmatched_loans")).first()[0]
+
+
+def test_write_history_from_audit(spark, small, scratch):
+    jobs = _jobs(spark, small, scratch)
+    jobs.run_all(SPLIT)
+    jobs.run_all(LATER)
+    history = {(r["target"], r["version"]) for r in jobs.runlog.write_history().collect()}
+    assert ("silver_loans", 0) in history and ("silver_loans", 1) in history
+    assert ("loan_kpis", 1) in history
