@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlake.functions.cells import utc_date
 from loanlake.operators.clean import CUSTOMER_COLUMNS, CUSTOMER_VALUES
 from loanlake.operators.latest import DELIVERY_ORDER, latest_by_key
 
@@ -29,22 +30,49 @@ def customer_history(typed_customers: DataFrame) -> DataFrame:
     A line opens a new version unless its seven value columns equal (NULL equal to NULL)
     those of the customer's previous line. ``valid_from`` is the file time of the version's
     first line and ``valid_to`` the next version's ``valid_from``.
+
+    No window spans all lines of a customer: lines are compared within (customer, delivery
+    day), the previous day's last line comes from one row per (customer, day), and version
+    numbers and interval ends are carried across days by windows over those per-day rows.
+    A customer's history therefore never has to fit in one task, whatever its size.
     """
     log = typed_customers.where(F.col("customer_id").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy(*DELIVERY_ORDER)
-    same = F.lit(True)
-    for c in CUSTOMER_VALUES:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = log.withColumn("_new", F.when(F.lag("customer_id").over(w).isNull() | ~same, 1).otherwise(0))
-    versions = starts.where(F.col("_new") == 1).withColumn("version", F.row_number().over(w).cast("int"))
-    vw = Window.partitionBy("customer_id").orderBy("version")
-    return versions.select(
+    vals = F.struct(*CUSTOMER_VALUES)
+    pos = F.struct(*DELIVERY_ORDER)
+    log = log.select("customer_id", *CUSTOMER_VALUES, *DELIVERY_ORDER, utc_date("file_time").alias("_day"),
+                     vals.alias("_vals"), pos.alias("_pos"))
+    in_day = Window.partitionBy("customer_id", "_day").orderBy(*DELIVERY_ORDER)
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+
+    last_of_day = log.groupBy("customer_id", "_day").agg(F.max_by("_vals", "_pos").alias("_last"))
+    prev_day = last_of_day.select("customer_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
+    lines = log.withColumn("_rn", F.row_number().over(in_day)).withColumn("_prev_in", F.lag("_vals").over(in_day))
+    lines = lines.join(prev_day, ["customer_id", "_day"])
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_day")).otherwise(F.col("_prev_in"))
+    starts = lines.where(prev.isNull() | ~F.col("_vals").eqNullSafe(prev))
+
+    per_day = starts.groupBy("customer_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("file_time").alias("_first_start")
+    )
+    after = by_day.rowsBetween(1, Window.unboundedFollowing)
+    per_day = per_day.select(
+        "customer_id", "_day",
+        (F.sum("_n").over(by_day) - F.col("_n")).alias("_offset"),
+        F.first("_first_start", ignorenulls=True).over(after).alias("_next_day_start"),
+    )
+    starts = starts.join(per_day, ["customer_id", "_day"])
+    day_order = Window.partitionBy("customer_id", "_day").orderBy(*DELIVERY_ORDER)
+    starts = starts.withColumn("_k", F.row_number().over(day_order)).withColumn(
+        "_next_in_day", F.lead("file_time").over(day_order)
+    )
+    valid_to = F.coalesce(F.col("_next_in_day"), F.col("_next_day_start"))
+    return starts.select(
         "customer_id",
-        "version",
+        (F.col("_offset") + F.col("_k")).cast("int").alias("version"),
         *CUSTOMER_VALUES,
         F.col("file_time").alias("valid_from"),
-        F.lead("file_time").over(vw).alias("valid_to"),
-        F.lead("version").over(vw).isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 
