@@ -14,7 +14,7 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new folder on shared storage and read back, so that a lost executor
     costs no recomputation and every later read sees the same rows in the same files."""
     folder = new_work_folder(spark, label)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -123,7 +123,8 @@ def write(spark: SparkSession, docs: DataFrame, folder: str, tokenizer: str, end
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     encoded = stored(spark, rows.mapInArrow(encode, "id long, ids binary"), "encoded")
-    encoded.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(segments, SEGMENT).write.parquet(folder)
+    encoded.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(segments, SEGMENT).write.option(
+        "compression", "zstd").parquet(folder)
 
 
 def read(spark: SparkSession, folder: str, id_column: str = "doc_id") -> DataFrame:
