@@ -18,12 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.llm.quality import let
 from loanlake.llm.tables import stored
 
 FIT_ROWS = 2_000
 WORD_BUCKETS = 4_096
 STEPS = 60
-CLOSE = 1e-4
+CLOSE = 1e-3
 
 
 class Mixture(NamedTuple):
@@ -104,8 +105,13 @@ def rates(docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", text: st
     A document is taken if a hash of its id, even between 0 and 1, lies below its rate. Null and
     empty texts have no words and are always taken. A column ``mix`` is replaced.
     """
-    rate = F.when(F.col("_n") == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), _rate(F.col("_p"), mixture.steps) / mixture.scale))
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    return _classified(docs.drop("mix"), mixture.classifier, text).withColumn("_rate", rate).withColumn("mix", F.struct(
-        F.col("_n").cast("long").alias("n_words"), F.col("_p").alias("shares"), F.col("_rate").alias("rate"),
-        (draw < F.col("_rate")).alias("taken"))).drop("_n", "_p", "_rate")
+
+    def decide(m: Column) -> Column:
+        rate = F.when(m["n"] == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), _rate(m["p"], mixture.steps) / mixture.scale))
+        return let(rate, lambda r: F.struct(
+            m["n"].cast("long").alias("n_words"), m["p"].alias("shares"), r.alias("rate"), (draw < r).alias("taken")))
+
+    # The classifier runs once for each text, however often its result is used.
+    member = F.struct(F.col("_n").alias("n"), F.col("_p").alias("p"))
+    return _classified(docs.drop("mix"), mixture.classifier, text).withColumn("mix", let(member, decide)).drop("_n", "_p")
