@@ -18,10 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of valid cells (regular expressions over the whole cell).
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
-LOAN_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-SNAPSHOT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
+LOAN_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+SNAPSHOT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 LOAN_DATE_FORMAT = "dd/MM/yyyy"
 SNAPSHOT_DATE_FORMAT = "yyyy-MM-dd"
@@ -66,15 +66,15 @@ def double_is_malformed(c: Column | str) -> Column:
 
 
 def loan_date_cell(c: Column | str) -> Column:
-    """Loan business date from ``dd/MM/yyyy`` text, NULL unless exact and a real date."""
+    """Loan business date from ``dd/MM/yyyy`` text, NULL unless exact and a real date from year 1 on."""
     c = _col(c)
-    return F.when(c.rlike(LOAN_DATE_PATTERN), F.try_to_date(c, LOAN_DATE_FORMAT))
+    return F.when(c.rlike(LOAN_DATE_PATTERN) & ~c.endswith("/0000"), F.try_to_date(c, LOAN_DATE_FORMAT))
 
 
 def snapshot_date_cell(c: Column | str) -> Column:
-    """Snapshot date from ``yyyy-MM-dd`` text, NULL unless exact and a real date."""
+    """Snapshot date from ``yyyy-MM-dd`` text, NULL unless exact and a real date from year 1 on."""
     c = _col(c)
-    return F.when(c.rlike(SNAPSHOT_DATE_PATTERN), F.try_to_date(c, SNAPSHOT_DATE_FORMAT))
+    return F.when(c.rlike(SNAPSHOT_DATE_PATTERN) & ~c.startswith("0000"), F.try_to_date(c, SNAPSHOT_DATE_FORMAT))
 
 
 def utc_date(ts: Column | str) -> Column:

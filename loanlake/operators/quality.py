@@ -24,7 +24,7 @@ CURRENCIES = ("USD", "EUR")
 GENDERS = ("M", "F", "X")
 ACTIVE_FLAGS = ("true", "false")
 # An e-mail address: one '@' with text before it, no white space, and a '.' after the '@'.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
+EMAIL_PATTERN = r"^[^@\s\x{85}\p{Z}]+@[^@\s\x{85}\p{Z}]*\.[^@\s\x{85}\p{Z}]*\z"
 # Valid range of the bank's health score.
 SCORE_RANGE = (0, 200)
 

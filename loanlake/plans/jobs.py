@@ -204,7 +204,8 @@ class DailyJobs:
                 checks: dict[str, Column] | None = None) -> TaskRecord:
         with self._task(job, table) as rec:
             lo = self.marks.get(feed.ingest_process)
-            hi = to_micros(hi) if hi is not None else self.clock()
+            # An earlier time than the bookmark reads nothing and leaves the bookmark where it is.
+            hi = max(lo, to_micros(hi) if hi is not None else self.clock())
             window = in_window(self.landing[feed.name], _ts(lo), _ts(hi))
             lines, seen = count_rows(window)
             rows, kept = count_rows(build(lines, _ts(hi)).withColumn(BATCH, F.lit(lo)))
@@ -323,7 +324,7 @@ class DailyJobs:
         """Rebuild the KPI table from the feature table.
 
         KPI groups include the loan date, so the KPIs of a date depend only on that date's
-        feature partition. Without ``dates`` every date is rebuilt; with ``dates`` (the dates
+        feature partition. Without ``dates`` the whole table is replaced; with ``dates`` (the dates
         the feature job rewrote) only those KPI partitions are recomputed and replaced, which
         gives the same table as a full rebuild. Each date partition is replaced atomically.
         """
@@ -337,7 +338,10 @@ class DailyJobs:
                 features = features.where(F.col("date").isin(dates))
             features, seen = count_rows(features)
             out, kept = count_rows(kpis.loan_kpis(features))
-            self.wh.replace_partitions(LOAN_KPIS, out, ["date"], rebalance=True)
+            if dates is None:
+                self.wh.replace_table(LOAN_KPIS, out, ["date"])
+            else:
+                self.wh.replace_partitions(LOAN_KPIS, out, ["date"], rebalance=True)
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
             rec.committed_us = self.clock()
         return rec

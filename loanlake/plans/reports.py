@@ -231,7 +231,7 @@ def approx_loan_amount_quantiles(spark: SparkSession, folder: str, accuracy: int
     A mergeable percentile sketch gives one candidate amount per quantile and group. When many
     lines share the candidate amount, the lines at or below it can overshoot the quantile's
     rank by more than the allowed error; one more distributed pass counts them exactly and
-    falls back to the next smaller amount in that case.
+    falls back to the next smaller amount if that one's rank is close enough.
     """
     qs = (0.5, 0.9, 0.99)
     names = ("p50", "p90", "p99")
@@ -250,12 +250,13 @@ def approx_loan_amount_quantiles(spark: SparkSession, folder: str, accuracy: int
         F.first("c.n").alias("n"),
         *[F.first(f"c._c{i}").alias(f"_c{i}") for i in range(len(qs))],
         *[F.count_if(a <= F.col(f"c._c{i}")).alias(f"_le{i}") for i in range(len(qs))],
+        *[F.count_if(a < F.col(f"c._c{i}")).alias(f"_lt{i}") for i in range(len(qs))],
         *[F.max(F.when(a < F.col(f"c._c{i}"), a)).alias(f"_prev{i}") for i in range(len(qs))],
     )
     tol = F.greatest(F.lit(1.0), F.col("n") * 0.01)
     picks = [
         F.when(
-            (F.col(f"_le{i}") - F.col("n") * q > tol) & F.col(f"_prev{i}").isNotNull(), F.col(f"_prev{i}")
+            (F.col(f"_le{i}") - F.col("n") * q > tol) & (F.col(f"_lt{i}") >= F.col("n") * q - tol), F.col(f"_prev{i}")
         ).otherwise(F.col(f"_c{i}")).alias(name)
         for i, (q, name) in enumerate(zip(qs, names))
     ]

@@ -34,16 +34,19 @@ def _ts(micros: int):
 
 
 def land_raw(wh: Warehouse, lines: DataFrame, feed: Feed, hi: int) -> None:
-    """Append the feed's lines delivered after its ingest bookmark and up to ``hi`` as raw text.
+    """Append the feed's lines delivered after its landing bookmark and up to ``hi`` as raw text.
 
     The batch is written as its own partition (keyed by the bookmark), so a retry replaces
-    it; the bookmark advances after the write.
+    it; the bookmark advances after the write. Landing has a bookmark of its own, so the typed
+    loads of the same warehouse still see every file.
     """
     marks = Watermarks(wh)
-    lo = marks.get(feed.ingest_process)
+    process = f"Land {feed.name}"
+    lo = marks.get(process)
+    hi = max(lo, hi)
     rows = clean.bronze(in_window(lines, _ts(lo), _ts(hi)), feed, _ts(hi)).withColumn(BATCH, F.lit(lo))
     wh.replace_partitions(f"bronze_{feed.name}", rows, [BATCH])
-    marks.set(feed.ingest_process, hi)
+    marks.set(process, hi)
 
 
 def _bronze(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

@@ -114,6 +114,11 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def replace_table(self, name: str, df: DataFrame, by: Sequence[str]) -> None:
+        """Replace the whole table: partitions that ``df`` does not hold are gone afterwards."""
+        df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(
+            self.path(name))
+
     def publish_version(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the table's next version and return its number.
 
