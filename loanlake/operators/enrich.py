@@ -44,25 +44,30 @@ def resolve_as_of(keys: DataFrame, snapshot_keys: DataFrame, key: str = "custome
     return carried.where((F.col("_kind") == 1) & F.col("snap_date").isNotNull()).drop("_kind")
 
 
+def latest_as_of(keys: DataFrame, snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``(customer_id, date)`` of ``keys`` that has a snapshot on or before its date, with the
+    ``columns`` of the latest one in a struct ``_snap``.
+
+    ``keys`` are distinct and ``snapshots`` hold one row per ``(customer_id, date)``. The struct
+    travels through one running window, so no second join fetches the values.
+    """
+    snaps = snapshots.select("customer_id", "date", F.struct(*columns).alias("_snap"), F.lit(0).alias("_kind"))
+    none = F.lit(None).cast(snaps.schema["_snap"].dataType)
+    marks = keys.select("customer_id", "date", none.alias("_snap"), F.lit(1).alias("_kind")).unionByName(snaps)
+    # Snapshots sort before loan keys of the same date, so a same-day snapshot counts.
+    w = Window.partitionBy("customer_id").orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = marks.withColumn("_snap", F.last("_snap", ignorenulls=True).over(w))
+    return carried.where((F.col("_kind") == 1) & F.col("_snap").isNotNull()).drop("_kind")
+
+
 def enrich_as_of(loans: DataFrame, snapshots: DataFrame, snapshot_columns: Sequence[str] = SNAPSHOT_VALUES) -> DataFrame:
     """One feature row per loan line with a snapshot on or before its date.
 
     ``loans`` are typed loan rows; ``snapshots`` are deduplicated, one per ``(customer_id, date)``.
-    Loans or snapshots with a NULL customer or date take no part. The snapshot's values
-    travel through the running window as one struct, so every feature row takes all of them
-    from the same snapshot and no second join is needed to fetch them.
+    Loans or snapshots with a NULL customer or date take no part.
     """
     loans = loans.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
-    values = F.struct(*snapshot_columns)
-    snaps = snapshots.select("customer_id", "date", values.alias("_snap"))
-    struct_type = snaps.schema["_snap"].dataType
-    keys = loans.select("customer_id", "date").distinct()
-    marks = keys.select("customer_id", "date", F.lit(None).cast(struct_type).alias("_snap"), F.lit(1).alias("_kind"))
-    marks = marks.unionByName(snaps.select("customer_id", "date", "_snap", F.lit(0).alias("_kind")))
-    # Snapshots sort before loan keys of the same date, so a same-day snapshot counts.
-    w = Window.partitionBy("customer_id").orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = marks.withColumn("_snap", F.last("_snap", ignorenulls=True).over(w))
-    chosen = carried.where((F.col("_kind") == 1) & F.col("_snap").isNotNull()).select("customer_id", "date", "_snap")
+    chosen = latest_as_of(loans.select("customer_id", "date").distinct(), snapshots, snapshot_columns)
     out = loans.join(chosen, ["customer_id", "date"], "inner")
     return out.select(*LOAN_COLUMNS, *[F.col(f"_snap.{c}").alias(c) for c in snapshot_columns])
 

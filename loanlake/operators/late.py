@@ -4,152 +4,49 @@ For a loan line delivered at time ``t`` the snapshot *known* at delivery is the
 among snapshot lines delivered at or before ``t``; the *final* snapshot is the choice among
 all lines. The two differ for exactly the loans an incremental feature job must recompute.
 
-"Latest date on or before the loan date, among lines delivered by ``t``" is a two-sided
-dominance query that a single running window cannot express, so each customer's loan keys
-and snapshot lines are co-grouped and resolved in one pandas call by a sweep over delivery
-time with a prefix-maximum tree over snapshot dates. A customer's
-group holds its distinct ``(loan date, delivery time)`` keys and its snapshot lines, both
-bounded by days of history times deliveries, never by the number of loans, so the largest
-account in the book is as cheap as any other.
+The final snapshot comes from one running window. Where it had arrived by ``t`` it was also the
+known one, which settles nearly all loans. The rest ask for the latest date on or before the loan
+date among lines delivered by ``t``: bounds on two columns, which no window can express, so the
+loan keys and snapshot lines of those customers alone are replayed in delivery order.
 """
 
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right, insort
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.operators.latest import non_null
+from loanlake.operators.enrich import latest_as_of
+from loanlake.operators.latest import latest_by_key, non_null
 
 # Ship this module's pandas function by value, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SNAPSHOT_VALUES = ("monthly_salary", "health_score", "current_debt", "category", "risky_customer_flag")
 
-RESOLVED_SCHEMA = (
-    "customer_id string, date date, file_time timestamp, known_snapshot_date date, final_snapshot_date date, "
-    "changed boolean"
-)
 
-
-class _PrefixMax:
-    """Fenwick tree of running maxima over positions 1..n (-1 when nothing was added)."""
-
-    def __init__(self, n: int):
-        self.tree = [-1] * (n + 1)
-
-    def add(self, pos: int, value: int) -> None:
-        while pos < len(self.tree):
-            if value > self.tree[pos]:
-                self.tree[pos] = value
-            pos += pos & -pos
-
-    def best(self, pos: int) -> int:
-        out = -1
-        while pos > 0:
-            if self.tree[pos] > out:
-                out = self.tree[pos]
-            pos -= pos & -pos
-        return out
-
-
-# Above this many (key, line) cells per customer the sweep replaces the dense comparison.
-DENSE_LIMIT = 1_000_000
-
-
-def _dense(snap_dates: np.ndarray, snap_times: np.ndarray, loan_dates: np.ndarray, loan_times: np.ndarray | None):
-    """Same choice as ``_sweep`` by comparing every key with every line at once (small customers)."""
-    ok = snap_dates[None, :] <= loan_dates[:, None]
-    if loan_times is not None:
-        ok &= snap_times[None, :] <= loan_times[:, None]
-    score = snap_dates.astype(np.int64) * (len(snap_dates) + 1) + np.arange(len(snap_dates))
-    masked = np.where(ok, score[None, :], -1)
-    best = masked.argmax(axis=1)
-    found = masked[np.arange(len(loan_dates)), best] >= 0
-    return np.where(found, best, -1)
-
-
-def _sweep(snap_dates: np.ndarray, snap_times: np.ndarray, loan_dates: np.ndarray, loan_times: np.ndarray | None):
-    """Per loan key: index of the chosen snapshot line, or -1.
-
-    Lines are in delivery order (their index is the delivery rank). The chosen line has the
-    greatest snapshot date on or before the loan date and, for that date, the latest delivery
-    among lines delivered by the key's time (all lines when ``loan_times`` is None). Keys are
-    answered in delivery-time order while lines are added to a prefix-maximum tree over the
-    customer's distinct snapshot dates, so the work is O((keys + lines) log dates).
-    """
-    days = np.unique(snap_dates)
-    slot = np.searchsorted(days, snap_dates) + 1
-    width = len(snap_dates) + 1
-    score = slot.astype(np.int64) * width + np.arange(len(snap_dates))
-    limit = np.searchsorted(days, loan_dates, side="right")
-    tree = _PrefixMax(len(days))
-    out = np.full(len(loan_dates), -1, dtype=np.int64)
-    if loan_times is None:
-        for i in range(len(snap_dates)):
-            tree.add(int(slot[i]), int(score[i]))
-        order, times = range(len(loan_dates)), None
-    else:
-        order, times = np.argsort(loan_times, kind="mergesort"), loan_times
-    line_order = np.argsort(snap_times, kind="mergesort") if times is not None else None
-    nxt = 0
-    for k in order:
-        if times is not None:
-            while nxt < len(line_order) and snap_times[line_order[nxt]] <= times[k]:
-                j = line_order[nxt]
-                tree.add(int(slot[j]), int(score[j]))
-                nxt += 1
-        best = tree.best(int(limit[k]))
-        out[k] = best % width if best >= 0 else -1
-    return out
-
-
-def _resolve(keys: pd.DataFrame, snaps: pd.DataFrame) -> pd.DataFrame:
-    if keys.empty:
-        return pd.DataFrame(columns=["customer_id", "date", "file_time", "known_snapshot_date",
-                                     "final_snapshot_date", "changed"])
-    customer = keys["customer_id"].iloc[0]
-    loan_dates = pd.to_datetime(keys["date"]).values.astype("datetime64[D]").astype(np.int64)
-    loan_times = pd.to_datetime(keys["file_time"], utc=True).values.astype("datetime64[us]").astype(np.int64)
-    n = len(keys)
-    if snaps.empty:
-        known_idx = final_idx = np.full(n, -1)
-        snap_dates = np.zeros(0, dtype=np.int64)
-        vals = snaps
-    else:
-        snaps = snaps.sort_values(["file_time", "file_name", "line_no"], kind="mergesort").reset_index(drop=True)
-        snap_dates = pd.to_datetime(snaps["date"]).values.astype("datetime64[D]").astype(np.int64)
-        snap_times = pd.to_datetime(snaps["file_time"], utc=True).values.astype("datetime64[us]").astype(np.int64)
-        choose = _dense if n * len(snaps) <= DENSE_LIMIT else _sweep
-        final_idx = choose(snap_dates, snap_times, loan_dates, None)
-        known_idx = choose(snap_dates, snap_times, loan_dates, loan_times)
-        vals = snaps[list(SNAPSHOT_VALUES)]
-
-    def dates(idx: np.ndarray) -> list:
-        epoch = np.datetime64("1970-01-01", "D")
-        return [None if i < 0 else (epoch + np.timedelta64(int(snap_dates[i]), "D")).item() for i in idx]
-
-    changed = (known_idx < 0) != (final_idx < 0)
-    both = (known_idx >= 0) & (final_idx >= 0)
-    if both.any():
-        k, f = known_idx[both], final_idx[both]
-        diff = snap_dates[k] != snap_dates[f]
-        for c in SNAPSHOT_VALUES:
-            a, b = vals[c].to_numpy()[k], vals[c].to_numpy()[f]
-            diff |= ~((a == b) | (pd.isna(a) & pd.isna(b)))
-        changed[both] = diff
-    return pd.DataFrame({
-        "customer_id": customer,
-        "date": keys["date"].values,
-        "file_time": keys["file_time"].values,
-        "known_snapshot_date": dates(known_idx),
-        "final_snapshot_date": dates(final_idx),
-        "changed": changed,
-    })
+def _known(keys: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
+    """One customer's loan keys with the day and state of the snapshot known at their delivery."""
+    lines = lines.sort_values(["delivered", "file_name", "line_no"], na_position="first")
+    arriving = list(zip(lines["delivered"].tolist(), lines["day"].tolist(), lines["state"].tolist()))
+    keys = keys.sort_values("delivered")
+    days: list[int] = []
+    states: dict[int, str] = {}
+    found, at = [], 0
+    for day, delivered in zip(keys["day"].tolist(), keys["delivered"].tolist()):
+        while at < len(arriving) and arriving[at][0] <= delivered:
+            _, new, state = arriving[at]
+            if new not in states:
+                insort(days, new)
+            states[new] = state
+            at += 1
+        i = bisect_right(days, day)
+        found.append((days[i - 1], states[days[i - 1]]) if i else (None, None))
+    return keys.assign(known_day=pd.array([day for day, _ in found], "Int32"), known_state=[state for _, state in found])
 
 
 def late_snapshot_loans(loans: DataFrame, snapshot_lines: DataFrame) -> DataFrame:
@@ -159,16 +56,22 @@ def late_snapshot_loans(loans: DataFrame, snapshot_lines: DataFrame) -> DataFram
     lines with lineage (not deduplicated: the delivery history matters).
     """
     loans = non_null(loans, ["customer_id", "date"])
-    snaps = non_null(snapshot_lines, ["customer_id", "date"]).select(
-        "customer_id", "date", "file_time", "file_name", "line_no", *SNAPSHOT_VALUES
-    )
-    keys = loans.select("customer_id", "date", "file_time").distinct()
-    resolved = (
-        keys.groupBy("customer_id")
-        .cogroup(snaps.groupBy("customer_id"))
-        .applyInPandas(_resolve, RESOLVED_SCHEMA)
-        .where(F.col("changed"))
-        .drop("changed")
-    )
-    out = loans.join(resolved, ["customer_id", "date", "file_time"])
-    return out.select("file_name", "line_no", "customer_id", "date", "known_snapshot_date", "final_snapshot_date")
+    lines = non_null(snapshot_lines, ["customer_id", "date"]).select(
+        "customer_id", "date", "file_time", "file_name", "line_no", F.unix_date("date").alias("day"),
+        F.unix_micros("file_time").alias("delivered"), F.to_json(F.struct(*SNAPSHOT_VALUES)).alias("state"))
+    newest = latest_by_key(lines, ["customer_id", "date"])
+    final = latest_as_of(loans.select("customer_id", "date").distinct(), newest, ["day", "delivered", "state"])
+    keys = loans.select("customer_id", "date", F.unix_micros("file_time").alias("delivered")).distinct()
+    late = keys.join(final, ["customer_id", "date"]).where("_snap.delivered > delivered").select(
+        "customer_id", F.unix_date("date").alias("day"), "delivered",
+        F.col("_snap.day").alias("final_day"), F.col("_snap.state").alias("final_state"))
+    history = lines.select("customer_id", "day", "delivered", "file_name", "line_no", "state").join(
+        late.select("customer_id").distinct(), "customer_id", "left_semi")
+    resolved = late.groupBy("customer_id").cogroup(history.groupBy("customer_id")).applyInPandas(
+        _known, "customer_id string, day int, delivered long, final_day int, final_state string, known_day int, known_state string")
+    changed = resolved.where("not (known_day <=> final_day and known_state <=> final_state)").select(
+        "customer_id", F.date_from_unix_date("day").alias("date"), F.timestamp_micros("delivered").alias("file_time"),
+        F.date_from_unix_date("known_day").alias("known_snapshot_date"),
+        F.date_from_unix_date("final_day").alias("final_snapshot_date"))
+    return loans.join(changed, ["customer_id", "date", "file_time"]).select(
+        "file_name", "line_no", "customer_id", "date", "known_snapshot_date", "final_snapshot_date")

@@ -11,7 +11,8 @@
 3. ``loan_features`` recomputes the loan dates touched by new loans or new snapshots and
    replaces exactly those date partitions of the feature table.
 4. ``gold_loan_kpis`` rebuilds the KPI table (partitioned by date) from the features; in a
-   daily run only the dates the feature job rewrote are recomputed.
+   daily run only the dates rewritten since the KPIs last caught up are recomputed. Those dates
+   are stored before the feature bookmarks advance, so a failed KPI job is made up for later.
 
 Every job writes one audit row; a failing job writes an error row and a ``Failed`` audit row
 and re-raises. Only bookmarks, counts and the list of affected dates reach the Spark driver.
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from loanlake.functions.instants import to_micros
 from loanlake.operators import clean, enrich, kpis
 from loanlake.operators.latest import latest_by_key, latest_by_key_strict, non_null
-from loanlake.sources.control import RunIds, RunLog, Watermarks
+from loanlake.sources.control import KpiBacklog, RunIds, RunLog, Watermarks
 from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, in_window
 from loanlake.sources.warehouse import VERSION, Warehouse
 
@@ -161,6 +162,7 @@ class DailyJobs:
         self.wh = warehouse
         self.landing = landing
         self.marks = Watermarks(warehouse)
+        self.backlog = KpiBacklog(warehouse)
         self.runlog = RunLog(warehouse)
         self.clock = clock or (lambda: time.time_ns() // 1000)
         self.job_run_id = job_run_id if job_run_id is not None else self.clock()
@@ -279,7 +281,7 @@ class DailyJobs:
                 # Nothing new since the last merge: the master stays as published.
                 rec.rows_read, rec.rows_written, rec.operation = 0, 0, "MERGE"
                 self.marks.set(CUSTOMERS.transform_process, hi)
-                return
+                return rec
             batch, seen = count_rows(batch)
             newest = latest_by_key_strict(batch, ["customer_id"], ["file_time", "InputFile", "line_no"], UNORDERED)
             current = self.wh.read_version(CUSTOMER_MASTER, MASTER_SCHEMA)
@@ -317,31 +319,34 @@ class DailyJobs:
             else:
                 rec.rows_read, rec.rows_written = 0, 0
             rec.operation, rec.committed_us = "WRITE", self.clock()
+            self.backlog.add(dates)
             self.marks.set_many([(LOANS.transform_process, hi_l), (DRIVERS.transform_process, hi_d)])
         return rec
 
-    def gold_loan_kpis(self, dates: list | None = None) -> TaskRecord:
+    def gold_loan_kpis(self, waiting_only: bool = False) -> TaskRecord:
         """Rebuild the KPI table from the feature table.
 
         KPI groups include the loan date, so the KPIs of a date depend only on that date's
-        feature partition. Without ``dates`` the whole table is replaced; with ``dates`` (the dates
-        the feature job rewrote) only those KPI partitions are recomputed and replaced, which
-        gives the same table as a full rebuild. Each date partition is replaced atomically.
+        feature partition. The whole table is replaced; with ``waiting_only`` only the partitions
+        of dates whose features were rewritten since the KPIs last caught up, which gives the
+        same table as a full rebuild.
         """
         with self._task("gold_loan_kpis", LOAN_KPIS) as rec:
             rec.operation = "CREATE OR REPLACE TABLE AS SELECT"
             features = self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA)
-            if dates is not None:
+            if waiting_only:
+                dates = self.backlog.dates()
                 if not dates:
                     rec.rows_read, rec.rows_written = 0, 0
                     return rec
                 features = features.where(F.col("date").isin(dates))
             features, seen = count_rows(features)
             out, kept = count_rows(kpis.loan_kpis(features))
-            if dates is None:
-                self.wh.replace_table(LOAN_KPIS, out, ["date"])
-            else:
+            if waiting_only:
                 self.wh.replace_partitions(LOAN_KPIS, out, ["date"], rebalance=True)
+            else:
+                self.wh.replace_table(LOAN_KPIS, out, ["date"])
+            self.backlog.clear()
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
             rec.committed_us = self.clock()
         return rec
@@ -352,16 +357,14 @@ class DailyJobs:
         """The six jobs in order at one run time; the first failure stops the rest (and re-raises)."""
         hi = to_micros(hi) if hi is not None else self.clock()
         with self.runlog.batched():
-            out = {
+            return {
                 "silver_customers": self.silver_customers(hi),
                 "silver_drivers": self.silver_drivers(hi),
                 "silver_loans": self.silver_loans(hi),
                 "customer_master": self.customer_master(),
                 "loan_features": self.loan_features(),
+                "gold_loan_kpis": self.gold_loan_kpis(waiting_only=True),
             }
-            # Only the rewritten feature dates can change KPI rows.
-            out["gold_loan_kpis"] = self.gold_loan_kpis(out["loan_features"].extra.get("dates", []))
-            return out
 
     # ------------------------------------------------------------------ outputs
 

@@ -91,14 +91,23 @@ def driver_daily_partitions(spark: SparkSession, folder: str, split: str = "2024
 def load_daily_loans(wh: Warehouse, lines: DataFrame) -> None:
     """Write loan lines into the table partitioned by business date and delivery day.
 
-    Each line's delivery is the UTC day of its file's time; the write replaces exactly the
-    (date, delivery) partitions of the lines given, so rerunning a delivery never duplicates
-    it and a late line for an old date adds a partition next to earlier deliveries.
+    Each line's delivery is the UTC day of its file's time. Several files may arrive on one day,
+    so the partitions of the lines given are rewritten with the stored lines of all other files.
+    Loading a file, a day or a date again never duplicates or loses a line, and a late line for
+    an old date adds a partition next to earlier deliveries.
     """
     typed = clean.typed_loans(lines).select(
         *clean.LOAN_COLUMNS, F.col("file_name").alias("InputFile"),
         F.date_format(utc_date("file_time"), "yyyyMMdd").cast("int").alias("delivery"),
     )
+    if wh.exists(DAILY_LOANS):
+        # One row for each rewritten partition, with the files (one per sender and day) it is given anew.
+        given = typed.groupBy(F.col("date").alias("_date"), F.col("delivery").alias("_delivery")).agg(
+            F.collect_set("InputFile").alias("_files"))
+        stored = wh.read(DAILY_LOANS)
+        others = stored.join(given, stored["date"].eqNullSafe(F.col("_date")) & (stored["delivery"] == F.col("_delivery"))).where(
+            ~F.array_contains("_files", F.col("InputFile")))
+        typed = typed.unionByName(others.select(typed.columns))
     wh.replace_partitions(DAILY_LOANS, typed, ["date", "delivery"], rebalance=True)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from loanlake.sources.warehouse import Warehouse
 WATERMARKS = "_control/watermarks"
 AUDIT = "_control/run_audit"
 ERRORS = "_control/run_errors"
+KPI_BACKLOG = "_control/kpi_backlog"
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -38,6 +40,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("time_stamp", T.TimestampType()),
     ]
 )
+BACKLOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("date", T.DateType())])
 ERROR_SCHEMA = T.StructType(
     [
         T.StructField("logId", T.StringType()),
@@ -110,6 +113,46 @@ class Watermarks:
         self.set(process, micros)
 
 
+class KpiBacklog:
+    """Loan dates whose features were rewritten since the KPI table last caught up.
+
+    Rows are only appended: one for each rewritten date, and one without a date when the KPIs
+    have caught up with everything before it. A failed KPI job therefore loses no date. Like the
+    bookmarks, the table has one writer, which reads it once and then tracks its own rows.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.wh = warehouse
+        self._dates: set[date] | None = None
+        self._top = 0
+
+    def dates(self) -> list[date]:
+        """The waiting dates, bounded by the calendar."""
+        if self._dates is None:
+            rows = self.wh.read(KPI_BACKLOG, BACKLOG_SCHEMA)
+            last = rows.agg(F.max("seq").alias("top"), F.max(F.when(F.col("date").isNull(), F.col("seq"))).alias("done")).first()
+            self._top = last["top"] or 0
+            waiting = rows.where((F.col("seq") > (last["done"] or 0)) & F.col("date").isNotNull())
+            self._dates = {r["date"] for r in waiting.select("date").distinct().collect()}
+        return sorted(self._dates)
+
+    def add(self, dates: list[date]) -> None:
+        new = sorted(set(dates) - set(self.dates()))
+        if new:
+            self._append(new)
+            self._dates.update(new)
+
+    def clear(self) -> None:
+        """Records that the KPIs have caught up."""
+        if self.dates():
+            self._append([None])
+            self._dates = set()
+
+    def _append(self, dates: list[date | None]) -> None:
+        self._top += 1
+        self.wh.append(KPI_BACKLOG, self.wh.spark.createDataFrame([(self._top, d) for d in dates], BACKLOG_SCHEMA).coalesce(1))
+
+
 @dataclass
 class RunIds:
     """Scheduler ids of one task run (numeric, kept as text in the audit log)."""

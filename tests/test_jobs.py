@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from compare import mismatches, spark_rows
 from loanlake.functions.instants import to_micros
+from loanlake.operators import clean
 from loanlake.operators.watermarks import RewindRefused
-from loanlake.plans import reports
+from loanlake.plans import reports, tables
 from loanlake.plans.jobs import DailyJobs, Interrupted
 from loanlake.sources.feeds import FEEDS, read_lines
 from loanlake.sources.warehouse import Warehouse
@@ -38,6 +39,49 @@ def test_two_deliveries_equal_one_load(spark, small, scratch):
     assert checks["ids_in_log"] == checks["ids_in_master"] and checks["stale_rows"] == 0 == checks["duplicate_ids"]
 
 
+def test_each_job_may_fail_and_is_made_up_for(spark, small, scratch, monkeypatch):
+    jobs = _jobs(spark, small, scratch)
+    write = Warehouse.replace_partitions
+    for table in ("silver_customers", "silver_drivers", "silver_loans", "customer_master", "loan_features", "loan_kpis"):
+
+        def fail(self, name, *args, broken=table, **kwargs):
+            if name == broken:
+                raise OSError(f"no space for {name}")  # made up for the test
+            write(self, name, *args, **kwargs)
+
+        monkeypatch.setattr(Warehouse, "replace_partitions", fail)
+        with pytest.raises(OSError, match=table):
+            jobs.run_all(LATER)
+    monkeypatch.undo()
+    # A new process over the same warehouse finds the waiting dates in the stored backlog.
+    jobs = _jobs(spark, small, scratch)
+    jobs.run_all(LATER)
+    assert not mismatches(spark_rows(jobs.kpi_table()), spark_rows(reports.gold_loan_kpis(spark, small)))
+    assert jobs.silver_loans_table().count() == read_lines(spark, small, FEEDS[0]).count()
+    assert _jobs(spark, small, scratch).backlog.dates() == []
+
+
+def test_earlier_run_time_changes_nothing(spark, small, scratch):
+    jobs = _jobs(spark, small, scratch)
+    jobs.silver_loans(LATER)
+    jobs.silver_loans(SPLIT)
+    jobs.silver_loans(LATER)
+    assert jobs.silver_loans_table().count() == read_lines(spark, small, FEEDS[0]).count()
+
+
+@pytest.mark.parametrize("part", ["file", "date"])
+def test_reloading_part_of_a_delivery_keeps_every_loan(spark, small, scratch, part):
+    lines = read_lines(spark, small, FEEDS[0])
+    wh = Warehouse(spark, scratch)
+    tables.load_daily_loans(wh, lines)
+    column = "file_name" if part == "file" else "date"
+    busiest = lines.groupBy(column).count().orderBy(F.desc("count"), column).first()[column]
+    tables.load_daily_loans(wh, lines.where(F.col(column) == busiest))
+    cells = ["date", "customer_id", "loan_amount", "InputFile"]
+    expected = clean.typed_loans(lines).withColumnRenamed("file_name", "InputFile")
+    assert not mismatches(spark_rows(wh.read(tables.DAILY_LOANS).select(cells)), spark_rows(expected.select(cells)))
+
+
 def test_rerun_without_new_files_changes_nothing(spark, small, scratch):
     jobs = _jobs(spark, small, scratch)
     jobs.run_all(LATER)

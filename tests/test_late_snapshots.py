@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import pandas as pd
-import pytest
 
 from compare import duck, mismatches, spark_rows
-from loanlake.operators import late
+from loanlake.operators.late import late_snapshot_loans
 from loanlake.plans import reference_sql, tables
 
 VALUES = ["monthly_salary", "health_score", "current_debt", "category", "risky_customer_flag"]
@@ -23,9 +22,7 @@ def _iso(v):
     return None if v is None else pd.Timestamp(v).date().isoformat()
 
 
-@pytest.mark.parametrize("dense_limit", [late.DENSE_LIMIT, 0])
-def test_matches_brute_force(spark, data_dir, dense_limit, monkeypatch):
-    monkeypatch.setattr(late, "DENSE_LIMIT", dense_limit)
+def test_matches_brute_force(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     con = duck(folder)
     loans = con.sql(f"SELECT * FROM ({reference_sql.LOANS}) WHERE customer_id IS NOT NULL AND date IS NOT NULL").df()
@@ -47,3 +44,26 @@ def test_matches_brute_force(spark, data_dir, dense_limit, monkeypatch):
                              None if final is None else _iso(final["date"])))
     got = spark_rows(tables.late_snapshot_loans(spark, folder))
     assert not mismatches(got, expected)
+
+
+def test_far_dates_and_redeliveries(spark):
+    # Made-up lines: customer a's snapshot of 9999 and its corrected value of 2024-01-01 come after the loans.
+    loans = spark.sql("""
+        SELECT * FROM VALUES ('l', 1, 'a', DATE'9999-12-31', TIMESTAMP'2024-01-02'),
+                             ('l', 2, 'a', DATE'2024-01-05', TIMESTAMP'2024-01-02'),
+                             ('l', 3, 'a', DATE'2023-12-31', TIMESTAMP'2024-01-02'),
+                             ('l', 4, 'b', DATE'2024-01-05', TIMESTAMP'2024-01-02'),
+                             ('l', 5, 'c', DATE'2024-01-05', TIMESTAMP'2024-01-02')
+        AS t(file_name, line_no, customer_id, date, file_time)""")
+    snaps = spark.sql("""
+        SELECT *, 1 monthly_salary, 1.5D current_debt, CAST(NULL AS STRING) category, true risky_customer_flag
+        FROM VALUES ('s1', 1, 'a', DATE'2024-01-01', TIMESTAMP'2024-01-01', 10),
+                    ('s2', 1, 'a', DATE'2024-01-01', TIMESTAMP'2024-01-03', 20),
+                    ('s2', 2, 'a', DATE'9999-12-30', TIMESTAMP'2024-01-03', 30),
+                    ('s1', 3, 'b', DATE'2024-01-01', TIMESTAMP'2024-01-01', 10),
+                    ('s2', 3, 'b', DATE'2024-01-01', TIMESTAMP'2024-01-03', 10),
+                    ('s2', 4, 'c', DATE'2024-01-01', TIMESTAMP'2024-01-03', 10)
+        AS t(file_name, line_no, customer_id, date, file_time, health_score)""")
+    got = {r["line_no"]: (str(r["known"]), str(r["final"])) for r in late_snapshot_loans(loans, snaps).selectExpr(
+        "line_no", "string(known_snapshot_date) known", "string(final_snapshot_date) final").collect()}
+    assert got == {1: ("2024-01-01", "9999-12-30"), 2: ("2024-01-01", "2024-01-01"), 5: ("None", "2024-01-01")}
