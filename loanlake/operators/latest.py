@@ -26,15 +26,14 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = DEL
 
 def latest_by_key_strict(df: DataFrame, keys: Sequence[str], order: Sequence[str], message: str) -> DataFrame:
     """As ``latest_by_key``, but the query fails with ``message`` when a key's two greatest
-    rows tie in ``order``. The check runs inside the same plan, on the surviving row, so it
-    costs no separate pass over the data."""
+    rows tie in ``order``. Only rows of the first rank are shuffled and counted, so a key with many
+    versions costs no more than others."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    pos = F.struct(*order)
-    ranked = df.withColumn("_pick", F.row_number().over(w)).withColumn("_next", F.lead(pos).over(w))
-    top = ranked.where(F.col("_pick") == 1)
+    top = df.withColumn("_pick", F.rank().over(w)).where(F.col("_pick") == 1)
+    counted = top.withColumn("_tied", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     first = keys[0]
-    guarded = F.when(F.col("_next").eqNullSafe(pos), F.raise_error(F.lit(message))).otherwise(F.col(first))
-    return top.withColumn(first, guarded.cast(df.schema[first].dataType)).drop("_pick", "_next")
+    guarded = F.when(F.col("_tied") > 1, F.raise_error(F.lit(message))).otherwise(F.col(first))
+    return counted.withColumn(first, guarded.cast(df.schema[first].dataType)).drop("_pick", "_tied")
 
 
 def non_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:

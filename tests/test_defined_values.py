@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanlake.functions.cells import double_cell, int_cell, loan_date_cell, snapshot_date_cell
+from loanlake.operators.latest import latest_by_key_strict
 from loanlake.operators.quality import EMAIL_PATTERN
 from loanlake.plans import reports, tables
 from loanlake.plans.jobs import LOAN_KPIS, DailyJobs
@@ -56,3 +58,14 @@ def test_full_rebuild_leaves_no_old_partition(spark, scratch):
     wh.replace_table(LOAN_KPIS, spark.sql("select 1 as n, date'2024-01-01' as date union all select 2, date'2024-01-02'"), ["date"])
     wh.replace_table(LOAN_KPIS, spark.sql("select 3 as n, date'2024-01-02' as date"), ["date"])
     assert [r["n"] for r in spark.read.parquet(wh.path(LOAN_KPIS)).collect()] == [3]
+
+
+def test_two_versions_at_one_delivery_position_are_refused(spark, capsys):
+    versions = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("b", 1, "only")], "id string, at int, v string")
+    newest = latest_by_key_strict(versions, ["id"], ["at"], "two versions")
+    assert {tuple(r) for r in newest.collect()} == {("a", 2, "new"), ("b", 1, "only")}
+    newest.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out
+    tied = versions.union(spark.createDataFrame([("a", 2, "other")], versions.schema))
+    with pytest.raises(Exception, match="two versions"):
+        latest_by_key_strict(tied, ["id"], ["at"], "two versions").collect()
