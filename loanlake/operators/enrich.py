@@ -85,3 +85,29 @@ def unmatched_loans(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
     keys = loans.select("customer_id", "date").distinct()
     resolved = resolve_as_of(keys, snapshots.select("customer_id", "date").distinct())
     return loans.join(resolved.select("customer_id", "date"), ["customer_id", "date"], "left_anti")
+
+
+def dates_to_rewrite(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per daily feature run, the loan dates it must rewrite, by new loans and by new snapshots.
+
+    A run at 00:00 UTC reads the lines delivered in the 24 hours up to it. ``new_loans`` counts the loan
+    lines read in the run, ``touched_loans`` the lines of earlier runs whose customer gained a snapshot
+    dated on or before them. Loans are counted per customer, date and run and snapshots reduced to the
+    earliest date per customer and run before they meet, so the join is bounded by calendar days, however
+    many lines a customer has.
+    """
+    day = F.lit(86_400_000_000)
+    end = F.unix_micros("file_time") + day - 1
+    run_to = F.timestamp_micros(end - F.pmod(end, day)).alias("run_to")
+    known = F.col("customer_id").isNotNull() & F.col("date").isNotNull()
+    counted = loans.where(known).groupBy("customer_id", "date", run_to).agg(F.count(F.lit(1)).alias("_n"))
+    gained = snapshots.where(known).groupBy("customer_id", run_to).agg(F.min("date").alias("_from"))
+    touched = (
+        counted.withColumnRenamed("run_to", "_read")
+        .join(gained, "customer_id")
+        .where((F.col("_read") < F.col("run_to")) & (F.col("date") >= F.col("_from")))
+        .select("run_to", "date", F.lit(0).cast("long").alias("new_loans"), F.col("_n").alias("touched_loans"))
+    )
+    new = counted.select("run_to", "date", F.col("_n").alias("new_loans"), F.lit(0).cast("long").alias("touched_loans"))
+    return new.unionByName(touched).groupBy("run_to", "date").agg(
+        F.sum("new_loans").alias("new_loans"), F.sum("touched_loans").alias("touched_loans"))

@@ -109,6 +109,22 @@ def risky_loan_exposure(features: DataFrame) -> DataFrame:
     return agg.select("date", "currency_type", "total_amount", "risky_amount", share.alias("risky_share"), "risky_loans")
 
 
+def kpi_restatement(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Loans and amount of each KPI group in two states of the features, with groups of either state.
+
+    Both states go through one aggregate, so NULL keys meet without a join.
+    """
+    both = published.select(*KPI_KEYS, "loan_amount", F.lit(True).alias("_old")).unionByName(
+        current.select(*KPI_KEYS, "loan_amount", F.lit(False).alias("_old")))
+    old = F.col("_old")
+    return both.groupBy(*KPI_KEYS).agg(
+        F.count_if(old).alias("published_loans"),
+        F.count_if(~old).alias("current_loans"),
+        F.sum(F.when(old, F.col("loan_amount"))).alias("published_amount"),
+        F.sum(F.when(~old, F.col("loan_amount"))).alias("current_amount"),
+    )
+
+
 def kpi_reconciliation(features: DataFrame, kpis: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Per loan date: feature rows and amount against the KPI table's total amount."""
     f = features.groupBy("date").agg(

@@ -48,7 +48,7 @@ def current(log: DataFrame, up_to_seq: Column | None = None) -> DataFrame:
 
 def rows(spark: SparkSession, entries: Sequence[tuple[str, int, int]]) -> DataFrame:
     """Watermark rows from ``(process, epoch micros, seq)`` triples."""
-    df = spark.createDataFrame(list(entries), "process_name string, micros long, seq long")
+    df = spark.createDataFrame(list(entries), "process_name string, micros long, seq long").coalesce(1)
     return df.select("process_name", F.timestamp_micros("micros").alias("watermark_time"), "seq")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.cells import utc_date
 from loanlake.functions.instants import to_micros
-from loanlake.plans.jobs import DailyJobs, Interrupted
+from loanlake.plans.jobs import JOB_IDS, DailyJobs, Interrupted
 from loanlake.session import new_work_folder
 from loanlake.sources.feeds import FEEDS, read_lines
 from loanlake.sources.warehouse import Warehouse
@@ -128,6 +128,35 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.kpi_table()
 
 
+def run_audit_of_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit rows that the six jobs write in one run over all files, with any error they logged."""
+    jobs = open_jobs(spark, folder, "run-audit")
+    jobs.run_all(_now())
+    return jobs.audit_table()
+
+
+def daily_run_recovery(spark: SparkSession, folder: str, message: str = 'can\'t finish "write"') -> DataFrame:
+    """Each job in turn stops after its table write; the run is started again until it gets through.
+
+    One row per attempt and job started, from the stored audit and error logs, with the rows that the
+    job's table held after the attempt. The counts show that no retry loses or doubles rows.
+    """
+    jobs = open_jobs(spark, folder, "daily-run-recovery")
+    hi, held = _now(), []
+    for attempt, failing in enumerate([*JOB_IDS, None], start=1):
+        run = DailyJobs(spark, jobs.wh, jobs.landing)
+        run.stops = {failing: message} if failing else {}
+        try:
+            run.run_all(hi)
+        except Interrupted:
+            pass
+        started = list(JOB_IDS)[:attempt]
+        held += [(attempt, str(run.job_run_id), job, run.table_rows(job)) for job in started]
+    counts = spark.createDataFrame(held, "attempt int, job_run_id string, job string, table_rows long")
+    return jobs.audit_table().join(counts, ["job_run_id", "job"]).select(
+        "attempt", "job", "status", "rows_read", "rows_written", "table_rows", "error_message")
+
+
 def delivery_days(spark: SparkSession, folder: str) -> tuple[int, int]:
     """First and last UTC delivery day (epoch microseconds of 00:00) over all feeds."""
     days = None

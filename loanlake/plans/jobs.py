@@ -87,6 +87,7 @@ SILVER_DRIVERS_SCHEMA = T.StructType(_LOAN_FIELDS[:2] + _SNAPSHOT_FIELDS + _LINE
 SILVER_CUSTOMERS_SCHEMA = T.StructType(_CUSTOMER_FIELDS + _LINEAGE + _SOURCE + _BATCH)
 MASTER_SCHEMA = T.StructType(_CUSTOMER_FIELDS + _LINEAGE + _SOURCE)
 FEATURES_SCHEMA = T.StructType(_LOAN_FIELDS + _SNAPSHOT_FIELDS)
+LOANS_DAILY_SCHEMA = T.StructType(_LOAN_FIELDS + [T.StructField("InputFile", T.StringType())] + _SOURCE)
 SNAPSHOTS_DAILY_SCHEMA = T.StructType(
     _LOAN_FIELDS[:2] + _SNAPSHOT_FIELDS + [T.StructField("InputFile", T.StringType())] + _SOURCE
 )
@@ -113,6 +114,17 @@ TABLES = {
 }
 
 
+# The table that each daily job writes.
+TARGETS = {
+    "silver_customers": SILVER_CUSTOMERS,
+    "silver_drivers": SILVER_DRIVERS,
+    "silver_loans": SILVER_LOANS,
+    "customer_master": CUSTOMER_MASTER,
+    "loan_features": LOAN_FEATURES,
+    "gold_loan_kpis": LOAN_KPIS,
+}
+
+
 class Interrupted(RuntimeError):
     """Raised to stop a job between its table write and its bookmark advance."""
 
@@ -167,6 +179,8 @@ class DailyJobs:
         self.clock = clock or (lambda: time.time_ns() // 1000)
         self.job_run_id = job_run_id if job_run_id is not None else self.clock()
         self._task_counter = 0
+        # Jobs to stop between their table write and their bookmark, with the message they fail with.
+        self.stops: dict[str, str] = {}
 
     # ------------------------------------------------------------------ run bookkeeping
 
@@ -191,6 +205,11 @@ class DailyJobs:
                           rec.committed_us)
         LOG.info("%s: read %s, wrote %s %s", job, rec.rows_read, rec.rows_written, rec.extra or "")
 
+    def _written(self, job: str, interrupt: bool = False) -> None:
+        """Called between a job's table write and its bookmark."""
+        if interrupt or job in self.stops:
+            raise Interrupted(self.stops.get(job, f"{job} stopped after its write before advancing its bookmark"))
+
     def setup(self) -> None:
         """Create missing tables (empty) and seed missing bookmarks; existing data is never touched."""
         for name, (schema, partition_by) in TABLES.items():
@@ -221,8 +240,7 @@ class DailyJobs:
             for name in checks or {}:
                 rec.extra[name] = observed(quality, name)
             rec.operation, rec.committed_us = "WRITE", self.clock()
-            if interrupt:
-                raise Interrupted(f"{job} stopped after writing batch {lo} before advancing its bookmark")
+            self._written(job, interrupt)
             self.marks.set(feed.ingest_process, hi)
         return rec
 
@@ -276,21 +294,20 @@ class DailyJobs:
             lo = self.marks.get(CUSTOMERS.transform_process)
             hi = self.marks.get(CUSTOMERS.ingest_process)
             batch = self._ingested(SILVER_CUSTOMERS, SILVER_CUSTOMERS_SCHEMA, lo, hi).drop(BATCH)
-            batch = batch.where(F.col("customer_id").isNotNull())
-            if lo >= hi or not batch.take(1):
+            if lo >= hi or not batch.where(F.col("customer_id").isNotNull()).take(1):
                 # Nothing new since the last merge: the master stays as published.
                 rec.rows_read, rec.rows_written, rec.operation = 0, 0, "MERGE"
                 self.marks.set(CUSTOMERS.transform_process, hi)
                 return rec
             batch, seen = count_rows(batch)
+            batch = batch.where(F.col("customer_id").isNotNull())
             newest = latest_by_key_strict(batch, ["customer_id"], ["file_time", "InputFile", "line_no"], UNORDERED)
             current = self.wh.read_version(CUSTOMER_MASTER, MASTER_SCHEMA)
             merged, kept = count_rows(upsert_newest(current, newest))
             self.wh.publish_version(CUSTOMER_MASTER, merged)
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
             rec.operation, rec.committed_us = "MERGE", self.clock()
-            if interrupt:
-                raise Interrupted("customer_master stopped after publishing before advancing its bookmark")
+            self._written("customer_master", interrupt)
             self.marks.set(CUSTOMERS.transform_process, hi)
         return rec
 
@@ -314,11 +331,13 @@ class DailyJobs:
                 snaps = self.wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date") <= F.lit(max(dates)))
                 features, kept = count_rows(enrich.enrich_as_of(in_dates, snaps))
                 self.wh.replace_partitions(LOAN_FEATURES, features, ["date"], rebalance=True)
-                rec.rows_read, rec.rows_written = observed(seen), observed(kept)
-                rec.extra["loans_without_snapshot"] = rec.rows_read - rec.rows_written
+                # The audit counts feature rows on both sides.
+                rec.rows_read = rec.rows_written = observed(kept)
+                rec.extra["loans_without_snapshot"] = observed(seen) - rec.rows_written
             else:
                 rec.rows_read, rec.rows_written = 0, 0
             rec.operation, rec.committed_us = "WRITE", self.clock()
+            self._written("loan_features")
             self.backlog.add(dates)
             self.marks.set_many([(LOANS.transform_process, hi_l), (DRIVERS.transform_process, hi_d)])
         return rec
@@ -346,6 +365,7 @@ class DailyJobs:
                 self.wh.replace_partitions(LOAN_KPIS, out, ["date"], rebalance=True)
             else:
                 self.wh.replace_table(LOAN_KPIS, out, ["date"])
+            self._written("gold_loan_kpis")
             self.backlog.clear()
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
             rec.committed_us = self.clock()
@@ -356,7 +376,8 @@ class DailyJobs:
     def run_all(self, hi: int | str | None = None) -> dict[str, TaskRecord]:
         """The six jobs in order at one run time; the first failure stops the rest (and re-raises)."""
         hi = to_micros(hi) if hi is not None else self.clock()
-        with self.runlog.batched():
+        # Control rows are stored together at the end: waiting dates, then bookmarks, then the audit.
+        with self.runlog.batched(), self.marks.batched(), self.backlog.batched():
             return {
                 "silver_customers": self.silver_customers(hi),
                 "silver_drivers": self.silver_drivers(hi),
@@ -385,6 +406,21 @@ class DailyJobs:
     def features_table(self) -> DataFrame:
         return self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA).select(*enrich.FEATURE_COLUMNS)
 
+    def table_rows(self, job: str) -> int:
+        """Rows that the table of a daily job holds now."""
+        name = TARGETS[job]
+        table = self.wh.read_version(name, MASTER_SCHEMA) if name == CUSTOMER_MASTER else self.wh.read(name, TABLES[name][0])
+        return table.count()
+
+    def audit_table(self) -> DataFrame:
+        """Audited task runs with the name of their job and the message they left in the error log, if any."""
+        job = F.lit(None).cast("string")
+        for name, job_id in JOB_IDS.items():
+            job = F.when(F.col("job_id") == str(job_id), name).otherwise(job)
+        errors = self.runlog.error_rows().select(F.col("taskRunId").cast("string").alias("taskRunId"), "error_message")
+        runs = self.runlog.audit_rows()
+        return runs.join(errors, "taskRunId", "left").select(job.alias("job"), *runs.columns, "error_message")
+
     def kpi_table(self) -> DataFrame:
         return self.wh.read(LOAN_KPIS, KPI_SCHEMA).select(*kpis.KPI_KEYS, *kpis.KPI_MEASURES)
 
@@ -398,15 +434,20 @@ def merge_daily_snapshots(wh: Warehouse, lines: DataFrame) -> None:
     same table. The touched dates are bounded by the calendar and listed for static
     partition pruning.
     """
-    new = non_null(clean.typed_drivers(lines), ["customer_id", "date"]).select(
-        *clean.DRIVER_COLUMNS, F.col("file_name").alias("InputFile"), "file_time", "line_no"
-    )
+    new = clean.typed_drivers(lines).withColumnRenamed("file_name", "InputFile")
+    merge_newest_by_day(wh, SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA, new)
+
+
+def merge_newest_by_day(wh: Warehouse, table: str, schema: T.StructType, new: DataFrame) -> None:
+    """Merge rows into a table of one row per (customer_id, date), partitioned by date; the newest
+    delivery of a key wins and rows without a customer or date are left out."""
+    new = non_null(new, ["customer_id", "date"]).select(*schema.fieldNames())
     dates = [r["date"] for r in new.select("date").distinct().collect()]
     if not dates:
         return
-    stored = wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date").isin(dates)).select(*new.columns)
+    stored = wh.read(table, schema).where(F.col("date").isin(dates)).select(*new.columns)
     merged = latest_by_key(new.unionByName(stored), ["customer_id", "date"], ["file_time", "InputFile", "line_no"])
-    wh.replace_partitions(SNAPSHOTS_DAILY, merged, ["date"], rebalance=True)
+    wh.replace_partitions(table, merged, ["date"], rebalance=True)
 
 
 def upsert_newest(target: DataFrame, source: DataFrame, key: str = "customer_id",

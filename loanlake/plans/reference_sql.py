@@ -95,6 +95,38 @@ FROM ({LOANS}) l JOIN ({SNAPSHOTS}) s ON l.customer_id = s.customer_id AND l.dat
 
 GOLD_LOAN_KPIS_SQL = _kpis(FEATURES)
 
+KPI_RESTATEMENT_SQL = f"""
+WITH published AS (
+  WITH loan_feed AS (SELECT * FROM main.loan_feed WHERE file_time <= TIMESTAMPTZ '2024-03-01 00:00:00+00'),
+       driver_feed AS (SELECT * FROM main.driver_feed WHERE file_time <= TIMESTAMPTZ '2024-03-01 00:00:00+00')
+  {FEATURES}),
+both_states AS (SELECT *, true AS old FROM published UNION ALL SELECT *, false AS old FROM ({FEATURES}) c)
+SELECT date, payment_period, currency_type, evaluation_chan, category,
+       count(*) FILTER (WHERE old) AS published_loans, count(*) FILTER (WHERE NOT old) AS current_loans,
+       sum(loan_amount) FILTER (WHERE old) AS published_amount, sum(loan_amount) FILTER (WHERE NOT old) AS current_amount
+FROM both_states WHERE date < DATE '2024-03-01' GROUP BY ALL"""
+
+# Microseconds since the epoch, rounded up to the next 00:00 UTC: the run that reads a line.
+_RUN = "make_timestamptz(CAST(ceil(epoch_us(file_time) / 86400000000) AS BIGINT) * 86400000000)"
+
+FEATURE_PARTITION_REWRITES_SQL = f"""
+WITH l AS (SELECT *, {_RUN} AS run_to FROM ({LOANS}) x WHERE customer_id IS NOT NULL AND date IS NOT NULL),
+s AS (SELECT *, {_RUN} AS run_to FROM ({DRIVERS}) x WHERE customer_id IS NOT NULL AND date IS NOT NULL),
+runs AS (SELECT DISTINCT run_to FROM s),
+touched AS (
+  SELECT r.run_to, l.date FROM runs r JOIN l ON l.run_to < r.run_to
+  WHERE EXISTS (SELECT 1 FROM s WHERE s.run_to = r.run_to AND s.customer_id = l.customer_id AND s.date <= l.date))
+SELECT run_to, date, CAST(sum(fresh) AS BIGINT) AS new_loans, CAST(sum(1 - fresh) AS BIGINT) AS touched_loans
+FROM (SELECT run_to, date, 1 AS fresh FROM l UNION ALL SELECT run_to, date, 0 FROM touched) u GROUP BY ALL"""
+
+CUSTOMER_DAY_FEATURES_SQL = f"""
+SELECT l.date, l.customer_id, l.payment_period, l.loan_amount, l.currency_type, l.evaluation_chan,
+       l.interest_rate, s.monthly_salary, s.health_score, s.current_debt, s.category, s.risky_customer_flag
+FROM (SELECT * FROM ({LOANS}) x WHERE customer_id IS NOT NULL AND date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY customer_id, date
+                                 ORDER BY file_time DESC, file_name DESC, line_no DESC) = 1) l
+ASOF JOIN ({SNAPSHOTS}) s ON l.customer_id = s.customer_id AND l.date >= s.date"""
+
 LOAN_KPIS_BY_CUSTOMER_SQL = _kpis(f"""
 SELECT s.date, l.customer_id, l.payment_period, l.loan_amount, l.currency_type, l.evaluation_chan,
        l.interest_rate, s.monthly_salary, s.health_score, s.current_debt, s.category

@@ -21,7 +21,7 @@ from loanlake.operators.clean import (
     DRIVER_COLUMNS,
     typed_drivers,
 )
-from loanlake.operators.latest import latest_by_key
+from loanlake.operators.latest import latest_by_key, latest_snapshots
 from loanlake.plans import inputs
 from loanlake.sources.feeds import CUSTOMERS, DRIVERS, FEEDS, LOANS
 
@@ -62,6 +62,20 @@ def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_reconciliation(features, kpis.loan_kpis(features))
 
 
+def kpi_restatement(spark: SparkSession, folder: str, t: str = "2024-03-01 00:00:00") -> DataFrame:
+    """KPI groups as published from the files up to ``t`` beside today's, for loan dates before ``t``'s day."""
+    at, delivered = ts_lit(t), F.col("file_time") <= ts_lit(t)
+    published = enrich.enrich_as_of(
+        inputs.loans(spark, folder).where(delivered), latest_snapshots(inputs.drivers(spark, folder).where(delivered)))
+    closed = F.col("date") < utc_date(at)
+    return kpis.kpi_restatement(published.where(closed), loan_features(spark, folder).where(closed))
+
+
+def feature_partition_rewrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily feature run, the loan dates it rewrites, with the new and the touched loans of each."""
+    return enrich.dates_to_rewrite(inputs.loans(spark, folder), inputs.drivers(spark, folder))
+
+
 def loans_without_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Borrowers with loans that have no snapshot on or before the loan date."""
     unmatched = enrich.unmatched_loans(inputs.loans(spark, folder), inputs.snapshots(spark, folder))

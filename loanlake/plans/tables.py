@@ -12,10 +12,20 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.cells import utc_date
 from loanlake.functions.instants import to_micros
-from loanlake.operators import clean, late, upsert
+from loanlake.operators import clean, enrich, late, upsert
 from loanlake.operators import watermarks as wm
+from loanlake.operators.latest import non_null
 from loanlake.plans import inputs
-from loanlake.plans.jobs import BATCH, SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA, merge_daily_snapshots
+from loanlake.plans.jobs import (
+    BATCH,
+    FEATURES_SCHEMA,
+    LOANS_DAILY_SCHEMA,
+    SNAPSHOTS_DAILY,
+    SNAPSHOTS_DAILY_SCHEMA,
+    affected_dates,
+    merge_daily_snapshots,
+    merge_newest_by_day,
+)
 from loanlake.session import new_work_folder
 from loanlake.sources.control import WATERMARKS, RunIds, RunLog, Watermarks
 from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, in_window, read_lines
@@ -157,6 +167,44 @@ def late_snapshot_loans(spark: SparkSession, folder: str) -> DataFrame:
     return late.late_snapshot_loans(inputs.loans(spark, folder), inputs.drivers(spark, folder))
 
 
+# ---------------------------------------------------------------- features by customer and day
+
+DAY_LOANS = "customer_day_loans"
+DAY_FEATURES = "customer_day_features"
+
+
+def merge_customer_days(wh: Warehouse, loans: DataFrame, snapshots: DataFrame) -> None:
+    """Merge new typed loan and snapshot lines into the feature table of one row per customer and loan date.
+
+    The last delivered loan of a customer and date is stored apart, also while it has no snapshot, so a late
+    snapshot can still bring it in. Only dates with new loans, or with loans that a new snapshot reaches, are
+    written again. Merging the same lines again, or other groupings of them, gives the same table.
+    """
+    merge_newest_by_day(wh, DAY_LOANS, LOANS_DAILY_SCHEMA, loans.withColumnRenamed("file_name", "InputFile"))
+    merge_newest_by_day(wh, SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA, snapshots.withColumnRenamed("file_name", "InputFile"))
+    stored = wh.read(DAY_LOANS, LOANS_DAILY_SCHEMA)
+    dates = affected_dates(stored, loans, non_null(snapshots, ["customer_id", "date"]))
+    if dates:
+        known = wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date") <= F.lit(max(dates)))
+        features = enrich.enrich_as_of(stored.where(F.col("date").isin(dates)), known)
+        wh.replace_partitions(DAY_FEATURES, features, ["date"], rebalance=True)
+
+
+def customer_day_features(spark: SparkSession, folder: str, t1: str = "2024-02-15 00:00:00") -> DataFrame:
+    """The feature table by customer and loan date: built from the files up to ``t1``, then merged with the rest."""
+    wh = Warehouse(spark, new_work_folder(spark, "customer-day-features"))
+    marks = Watermarks(wh)
+    marks.seed()
+    for hi in (to_micros(t1), _now()):
+        loans, snapshots = [
+            in_window(lines, _ts(marks.get(feed.transform_process)), _ts(hi))
+            for lines, feed in ((inputs.loans(spark, folder), LOANS), (inputs.drivers(spark, folder), DRIVERS))
+        ]
+        merge_customer_days(wh, loans, snapshots)
+        marks.set_many([(LOANS.transform_process, hi), (DRIVERS.transform_process, hi)])
+    return wh.read(DAY_FEATURES, FEATURES_SCHEMA).select(*enrich.FEATURE_COLUMNS)
+
+
 # ---------------------------------------------------------------- bookmark table
 
 

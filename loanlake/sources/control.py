@@ -67,6 +67,20 @@ class Watermarks:
         self.spark: SparkSession = warehouse.spark
         self._marks: dict[str, int] | None = None
         self._top = 0
+        self._held: list[tuple[str, int, int]] | None = None
+
+    @contextmanager
+    def batched(self) -> Iterator[None]:
+        """Inside the block bookmarks move at once for this writer; their rows are appended in one
+        write when it ends, normally or by an exception. If the process dies before that, the jobs
+        of the block run again and replace what they wrote."""
+        self._held = []
+        try:
+            yield
+        finally:
+            entries, self._held = self._held, None
+            if entries:
+                self.wh.append(WATERMARKS, wm.rows(self.spark, entries))
 
     def log(self) -> DataFrame:
         return self.wh.read(WATERMARKS, wm.WATERMARK_SCHEMA)
@@ -102,7 +116,10 @@ class Watermarks:
         """Append bookmark rows in the given order, in one write."""
         self.get_all()
         entries = [(p, m, self._top + i + 1) for i, (p, m) in enumerate(marks)]
-        self.wh.append(WATERMARKS, wm.rows(self.spark, entries))
+        if self._held is not None:
+            self._held += entries
+        else:
+            self.wh.append(WATERMARKS, wm.rows(self.spark, entries))
         self._top += len(entries)
         for p, m in marks:
             self._marks[p] = m
@@ -124,7 +141,20 @@ class KpiBacklog:
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
         self._dates: set[date] | None = None
+        self._stored: set[date] = set()
         self._top = 0
+        self._held = False
+
+    @contextmanager
+    def batched(self) -> Iterator[None]:
+        """Stores only what still waits when the block ends, normally or by an exception."""
+        self._held = True
+        try:
+            yield
+        finally:
+            self._held = False
+            if self._dates is not None:
+                self._store()
 
     def dates(self) -> list[date]:
         """The waiting dates, bounded by the calendar."""
@@ -134,19 +164,28 @@ class KpiBacklog:
             self._top = last["top"] or 0
             waiting = rows.where((F.col("seq") > (last["done"] or 0)) & F.col("date").isNotNull())
             self._dates = {r["date"] for r in waiting.select("date").distinct().collect()}
+            self._stored = set(self._dates)
         return sorted(self._dates)
 
     def add(self, dates: list[date]) -> None:
-        new = sorted(set(dates) - set(self.dates()))
-        if new:
-            self._append(new)
-            self._dates.update(new)
+        self._dates = {*self.dates(), *dates}
+        self._store()
 
     def clear(self) -> None:
         """Records that the KPIs have caught up."""
-        if self.dates():
+        self.dates()
+        self._dates = set()
+        self._store()
+
+    def _store(self) -> None:
+        if self._held:
+            return
+        if self._stored - self._dates:
             self._append([None])
-            self._dates = set()
+            self._stored = set()
+        if self._dates - self._stored:
+            self._append(sorted(self._dates - self._stored))
+            self._stored = set(self._dates)
 
     def _append(self, dates: list[date | None]) -> None:
         self._top += 1
@@ -210,7 +249,7 @@ class RunLog:
             F.timestamp_micros("e").alias("endTime"),
             F.timestamp_micros("c").alias("time_stamp"),
         ).select(*AUDIT_SCHEMA.fieldNames())
-        self.wh.append(AUDIT, df)
+        self.wh.append(AUDIT, df.coalesce(1))
 
     def error(self, ids: RunIds, message: str, start_us: int, end_us: int) -> None:
         """An error row: fresh UUID, numeric ids and the message prefixed with ``Error:``."""
@@ -223,7 +262,7 @@ class RunLog:
             F.concat(F.lit("Error:"), F.col("msg")).alias("error_message"),
             F.timestamp_micros("s").alias("startTime"), F.timestamp_micros("e").alias("endTime"),
         )
-        self.wh.append(ERRORS, df)
+        self.wh.append(ERRORS, df.coalesce(1))
 
     def audit_rows(self) -> DataFrame:
         return self.wh.read(AUDIT, AUDIT_SCHEMA)

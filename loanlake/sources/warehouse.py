@@ -64,10 +64,7 @@ class Warehouse:
         """The table's rows; an empty frame of ``schema`` when the table does not exist yet."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            df = reader.parquet(self.path(name))
-            if schema is not None and not df.inputFiles():
-                return self.spark.createDataFrame([], schema)
-            return df
+            return reader.parquet(self.path(name))
         except AnalysisException as e:
             if schema is None or not _is_missing_path(e):
                 raise
@@ -76,7 +73,8 @@ class Warehouse:
     def versions(self, name: str) -> list[int]:
         """Published versions of a versioned table, oldest first (metadata listing only)."""
         try:
-            files = self.spark.read.parquet(self.path(name)).inputFiles()
+            # The given schema spares opening files to find one.
+            files = self.spark.read.schema(f"{VERSION} int").parquet(self.path(name)).inputFiles()
         except AnalysisException as e:
             if _is_missing_path(e):
                 return []
@@ -90,8 +88,7 @@ class Warehouse:
             version = versions[-1] if versions else None
         if version is None or version not in versions:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", self.path(name)).parquet(f"{self.path(name)}/{VERSION}={version}")
-        return df.drop(VERSION)
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{VERSION}={version}")
 
     # ------------------------------------------------------------------ writing
 

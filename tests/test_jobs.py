@@ -10,8 +10,8 @@ from compare import mismatches, spark_rows
 from loanlake.functions.instants import to_micros
 from loanlake.operators import clean
 from loanlake.operators.watermarks import RewindRefused
-from loanlake.plans import reports, tables
-from loanlake.plans.jobs import DailyJobs, Interrupted
+from loanlake.plans import daily, reports, tables
+from loanlake.plans.jobs import JOB_IDS, DailyJobs, Interrupted
 from loanlake.sources.feeds import FEEDS, read_lines
 from loanlake.sources.warehouse import Warehouse
 
@@ -172,3 +172,21 @@ def test_write_history_from_audit(spark, small, scratch):
     history = {(r["target"], r["version"]) for r in jobs.runlog.write_history().collect()}
     assert ("silver_loans", 0) in history and ("silver_loans", 1) in history
     assert ("loan_kpis", 1) in history
+
+
+def test_recovery_log_shows_one_failure_per_job(spark, small):
+    rows = {(r["attempt"], r["job"]): r for r in daily.daily_run_recovery(spark, small).collect()}
+    assert len(rows) == 27
+    clean_run = {r["job"]: r for r in daily.run_audit_of_daily_run(spark, small).collect()}
+    loans = read_lines(spark, small, FEEDS[0]).count()
+    assert clean_run["silver_loans"]["rows_read"] == clean_run["silver_loans"]["rows_written"] == loans
+    names = list(clean_run[j]["job"] for j in JOB_IDS)
+    for (attempt, job), row in rows.items():
+        failed_at = names.index(job) + 1
+        assert row["table_rows"] == clean_run[job]["rows_written"], (attempt, job)
+        if attempt == failed_at:
+            assert (row["status"], row["error_message"], row["rows_read"]) == ("Failed", 'Error:can\'t finish "write"', None)
+        else:
+            counts = (clean_run[job]["rows_read"], clean_run[job]["rows_written"]) if attempt == failed_at + 1 else (0, 0)
+            assert (row["status"], row["error_message"]) == ("Success", None)
+            assert (row["rows_read"], row["rows_written"]) == counts, (attempt, job)

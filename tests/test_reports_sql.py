@@ -17,6 +17,7 @@ TABLE_PAIRS = {
     "watermark_advance": reference_sql.WATERMARK_ADVANCE_SQL,
     "watermark_rewind": reference_sql.WATERMARK_REWIND_SQL,
     "driver_daily_partitions": reference_sql.DRIVER_DAILY_PARTITIONS_SQL,
+    "customer_day_features": reference_sql.CUSTOMER_DAY_FEATURES_SQL,
 }
 
 
