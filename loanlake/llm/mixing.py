@@ -2,15 +2,18 @@
 
 A classifier fitted to a labelled table gives every document a probability for each domain.
 Rates then say how often each document is wanted, so that the expected tokens of every domain
-match the targets. The rates solve a nonnegative least-squares problem by projected gradient
-steps. One step moves a document's rate by a combination of its probabilities; the steps are a
-few numbers each, so rates are recomputed in the scan and never stored or joined.
+match the targets. The rates solve a nonnegative least-squares problem: of all that meet the
+targets they are the nearest to one. Each gradient step, scaled by the curvature between the
+domains, moves every document's rate by a combination of its probabilities, and rates below zero
+are projected to zero. The sum of the steps is one number for each domain, so rates are
+recomputed in the scan and never stored or joined.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -23,16 +26,15 @@ from loanlake.llm.tables import stored
 
 FIT_ROWS = 2_000
 WORD_BUCKETS = 4_096
-STEPS = 60
-CLOSE = 1e-3
+CLOSE = 1e-3  # largest error of a domain's share, relative to its target
 
 
 class Mixture(NamedTuple):
-    """A domain classifier and the gradient steps that lead from rate 1 to the fitted rates."""
+    """A domain classifier, each domain's pull on the rates, and the largest rate."""
 
     domains: list[str]
     classifier: PipelineModel
-    steps: list[list[float]]
+    pulls: list[float]
     scale: float
 
 
@@ -61,13 +63,51 @@ def _classified(docs: DataFrame, classifier: PipelineModel, text: str) -> DataFr
         "_p", vector_to_array("_shares")).drop("_text", "_words", "_counts", "_raw", "_shares", "_best")
 
 
-def _rate(p: Column, steps: list[list[float]]) -> Column:
-    """The rate after projected steps: each subtracts the document's mean gradient, never below zero."""
-    if not steps:
-        return F.lit(1.0)
-    taken = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-    return F.aggregate(taken, F.lit(1.0), lambda rate, g: F.greatest(
-        F.lit(0.0), rate - sum((p[k] * g[k] for k in range(len(steps[0]))), F.lit(0.0))))
+def _rate(p: Column, pulls: list[float]) -> Column:
+    """One plus the pulls of the domains by the document's probabilities, never below zero."""
+    return F.greatest(F.lit(0.0), sum((p[k] * float(g) for k, g in enumerate(pulls)), F.lit(1.0)))
+
+
+def fit_pulls(members: DataFrame, target: dict[str, float]) -> tuple[list[float], float]:
+    """The pull of each domain, in the order of ``target``, and the largest rate that they give.
+
+    ``members`` holds the words ``_n`` and domain probabilities ``_p`` of each document. Steps go on
+    until every domain is close to its target. Targets that no rates can meet raise an error.
+    """
+    wanted = np.array(list(target.values()))
+    k = len(wanted)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    at, step, length = np.zeros(k), np.zeros(k), 1.0
+    cost, slope, nearest = np.inf, 0.0, (np.inf, wanted)
+    while True:
+        pulls = at + length * step
+        p, n, r = F.col("_p"), F.col("_n"), F.col("_r")
+        moved = F.when(r > 0, n).otherwise(0)
+        found = members.select("_n", "_p", _rate(p, pulls.tolist()).alias("_r")).agg(
+            F.sum(n), F.max(r), F.sum(n * r * r), F.max(sum((p[i] * float(g) for i, g in enumerate(pulls)), F.lit(0.0))),
+            *(F.sum(n * r * p[i]) for i in range(k)), *(F.sum(moved * p[i] * p[j]) for i, j in pairs)).first()
+        if not found[0]:
+            return [0.0] * k, 1.0
+        squares, shares = found[2] / found[0], np.array(found[4:4 + k]) / found[0]
+        error = float(np.abs(shares / wanted - 1).max())
+        if error < CLOSE:
+            return pulls.tolist(), found[1]
+        nearest = min(nearest, (error, shares), key=lambda x: x[0])
+        # Any mix of the documents is pulled at most as much as the most pulled document.
+        beyond = pulls @ wanted > found[3] + 1e-9 * np.abs(pulls).max()
+        if beyond or length < 1e-9:
+            gaps = ", ".join(f"{d} {s:.4f} instead of {t:.4f}" for d, s, t in zip(target, nearest[1], wanted))
+            raise ValueError(f"the documents cannot be mixed to the target shares; nearest: {gaps}")
+        reached = squares / 2 - pulls @ wanted
+        if reached > cost - 1e-4 * length * slope:
+            length /= 2
+            continue
+        curvature = np.zeros((k, k))
+        for (i, j), x in zip(pairs, found[4 + k:]):
+            curvature[i, j] = curvature[j, i] = x / found[0]
+        at, cost, length = pulls, reached, 1.0
+        step = np.linalg.solve(curvature + 1e-9 * np.eye(k), wanted - shares)
+        slope = step @ (wanted - shares)
 
 
 def fit(spark: SparkSession, docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text: str = "text",
@@ -78,25 +118,10 @@ def fit(spark: SparkSession, docs: DataFrame, labelled: DataFrame, weights: dict
     is one: no document is repeated, and as many as possible stay.
     """
     domains = sorted(weights)
-    target = [weights[d] / sum(weights.values()) for d in domains]
+    target = {d: weights[d] / sum(weights.values()) for d in domains}
     classifier = fit_classifier(labelled, domains, text, domain)
     table = stored(spark, _classified(docs.select(text), classifier, text).select("_n", "_p"), "domains").where("_n > 0")
-    steps: list[list[float]] = []
-    scale = 1.0
-    for _ in range(STEPS):
-        rate = _rate(F.col("_p"), steps)
-        sums = table.select("_n", "_p", rate.alias("r")).agg(
-            F.sum("_n"), F.max("r"), *(F.sum(F.col("_n") * F.col("r") * F.col("_p")[k]) for k in range(len(domains)))).first()
-        if not sums[0]:
-            break
-        errors = [(s / sums[0] - t) / t for s, t in zip(sums[2:], target)]
-        scale = sums[1] or 1.0
-        if max(map(abs, errors)) < CLOSE:
-            break
-        # Curvature along a domain is at most its share of the words over its target.
-        steep = max((e + 1) for e in errors) if not steps else steep
-        steps.append([e / steep for e in errors])
-    return Mixture(domains, classifier, steps, scale)
+    return Mixture(domains, classifier, *fit_pulls(table, target))
 
 
 def rates(docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
@@ -108,7 +133,7 @@ def rates(docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", text: st
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
 
     def decide(m: Column) -> Column:
-        rate = F.when(m["n"] == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), _rate(m["p"], mixture.steps) / mixture.scale))
+        rate = F.when(m["n"] == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), _rate(m["p"], mixture.pulls) / mixture.scale))
         return let(rate, lambda r: F.struct(
             m["n"].cast("long").alias("n_words"), m["p"].alias("shares"), r.alias("rate"), (draw < r).alias("taken")))
 

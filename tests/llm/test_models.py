@@ -81,3 +81,25 @@ def test_rates_meet_the_targets(spark, texts):
     expected = m.agg(*(F.sum(F.col("mix.n_words") * F.col("mix.rate") * F.col("mix.shares")[k]) for k in range(2))).first()
     assert expected[0] == pytest.approx(expected[1], rel=0.01)
     assert m.where("mix.rate < 0 or mix.rate > 1").count() == 0 and m.count() == texts.count()
+
+
+@pytest.mark.parametrize("docs", [[985, 6, 6, 3], [95, 2, 2, 1], [1, 1, 1, 997]])
+def test_rare_domains_reach_their_targets(spark, docs):
+    # Made-up documents that belong to one domain for 97 % and to each other one for 1 %.
+    rows = [(100, [0.97 if j == k else 0.01 for j in range(4)]) for k, n in enumerate(docs) for _ in range(n)]
+    members = spark.createDataFrame(rows, "_n long, _p array<double>")
+    target = {"en": 0.6, "fr": 0.15, "de": 0.15, "es": 0.1}
+    pulls, scale = mixing.fit_pulls(members, target)
+    rated = members.withColumn("r", mixing._rate(F.col("_p"), pulls))
+    sums = rated.agg(F.max("r"), *(F.sum(F.col("r") * F.col("_p")[k]) for k in range(4))).first()
+    assert sums[0] == pytest.approx(scale)
+    assert [s / sum(sums[1:]) for s in sums[1:]] == pytest.approx(list(target.values()), rel=2e-3)
+
+
+def test_rates_may_fall_to_zero_and_unreachable_targets_are_an_error(spark):
+    # Made-up probabilities of two domains.
+    members = spark.createDataFrame([(10, [0.9, 0.1]), (10, [0.5, 0.5]), (10, [0.2, 0.8])], "_n long, _p array<double>")
+    pulls, _ = mixing.fit_pulls(members, {"a": 0.88, "b": 0.12})
+    assert members.where(mixing._rate(F.col("_p"), pulls) == 0).count() == 1
+    with pytest.raises(ValueError, match="instead of 0.9500"):
+        mixing.fit_pulls(members, {"a": 0.95, "b": 0.05})
