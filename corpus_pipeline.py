@@ -2,6 +2,7 @@
 
 Each stage reads what the one before it kept and passes documents on with their columns. The
 last stage returns the packed pieces. ``run`` writes every stage to shared storage and reads it back.
+Ids may be null or repeated, so the first stage gives every row a key that is stored with it.
 """
 
 from __future__ import annotations
@@ -13,10 +14,23 @@ from loanlake.llm import mixing, packing, quality, queries, simhash, toxicity
 from loanlake.llm.tables import stored
 
 
+ROW_KEY = "_row_key"
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` plus a number for each row, which holds once the result is stored."""
+    return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with the row keys of an earlier stage, or else with new stored ones."""
+    return docs if ROW_KEY in docs.columns else stored(spark, with_row_key(docs), "row-keys")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not find toxic."""
     model = toxicity.fit(spark, docs, queries.table(spark, sf_dir, "labels"))
-    return toxicity.score(spark, docs, model).where("toxicity.score < 0.5").select(docs.columns)
+    return with_row_key(toxicity.score(spark, docs, model).where("toxicity.score < 0.5").select(docs.columns))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,16 +39,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(spark, docs, shingle=3, most=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id, null ids last."""
+    docs = keyed(spark, docs)
+    groups = simhash.near_duplicates(spark, docs, shingle=3, most=3, id_column=ROW_KEY)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    first = groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents thinned so that each language has its target share of words."""
+    docs = keyed(spark, docs)
     mixture = mixing.fit(spark, docs, docs, queries.LANGUAGE_WEIGHTS)
-    return mixing.rates(docs, mixture).where("mix.taken").select(docs.columns)
+    return mixing.rates(docs, mixture, id_column=ROW_KEY).where("mix.taken").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
