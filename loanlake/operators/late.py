@@ -7,7 +7,8 @@ all lines. The two differ for exactly the loans an incremental feature job must
 The final snapshot comes from one running window. Where it had arrived by ``t`` it was also the
 known one, which settles nearly all loans. The rest ask for the latest date on or before the loan
 date among lines delivered by ``t``: bounds on two columns, which no window can express, so the
-loan keys and snapshot lines of those customers alone are replayed in delivery order.
+loan keys and snapshots of those customers alone are replayed in delivery order. Of the lines that
+one delivery holds for a day only the last counts, so a replay is bounded by days times deliveries.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SNAPSHOT_VALUES = ("monthly_salary", "health_score", "current_debt", "category",
 
 def _known(keys: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
     """One customer's loan keys with the day and state of the snapshot known at their delivery."""
-    lines = lines.sort_values(["delivered", "file_name", "line_no"], na_position="first")
+    lines = lines.sort_values("delivered", na_position="first")
     arriving = list(zip(lines["delivered"].tolist(), lines["day"].tolist(), lines["state"].tolist()))
     keys = keys.sort_values("delivered")
     days: list[int] = []
@@ -65,8 +66,8 @@ def late_snapshot_loans(loans: DataFrame, snapshot_lines: DataFrame) -> DataFram
     late = keys.join(final, ["customer_id", "date"]).where("_snap.delivered > delivered").select(
         "customer_id", F.unix_date("date").alias("day"), "delivered",
         F.col("_snap.day").alias("final_day"), F.col("_snap.state").alias("final_state"))
-    history = lines.select("customer_id", "day", "delivered", "file_name", "line_no", "state").join(
-        late.select("customer_id").distinct(), "customer_id", "left_semi")
+    history = lines.join(late.select("customer_id").distinct(), "customer_id", "left_semi").groupBy(
+        "customer_id", "day", "delivered").agg(F.max_by("state", F.struct("file_name", "line_no")).alias("state"))
     resolved = late.groupBy("customer_id").cogroup(history.groupBy("customer_id")).applyInPandas(
         _known, "customer_id string, day int, delivered long, final_day int, final_state string, known_day int, known_state string")
     changed = resolved.where("not (known_day <=> final_day and known_state <=> final_state)").select(

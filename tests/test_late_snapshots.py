@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from compare import duck, mismatches, spark_rows
+from loanlake.operators import late
 from loanlake.operators.late import late_snapshot_loans
 from loanlake.plans import reference_sql, tables
 
@@ -67,3 +68,20 @@ def test_far_dates_and_redeliveries(spark):
     got = {r["line_no"]: (str(r["known"]), str(r["final"])) for r in late_snapshot_loans(loans, snaps).selectExpr(
         "line_no", "string(known_snapshot_date) known", "string(final_snapshot_date) final").collect()}
     assert got == {1: ("2024-01-01", "9999-12-30"), 2: ("2024-01-01", "2024-01-01"), 5: ("None", "2024-01-01")}
+
+
+def test_replays_one_state_for_each_day_and_delivery(spark, monkeypatch):
+    # Made-up lines: one delivery repeats a customer's snapshot 500 times, the last line differs.
+    known = late._known
+
+    def bounded(keys, lines):
+        assert len(lines) == 2
+        return known(keys, lines)
+
+    monkeypatch.setattr(late, "_known", bounded)
+    loans = spark.sql("SELECT 'l' file_name, 1 line_no, 'a' customer_id, DATE'2024-01-05' date, TIMESTAMP'2024-01-02' file_time")
+    snaps = spark.range(500).selectExpr(
+        "'s' file_name", "int(id) line_no", "'a' customer_id", "DATE'2024-01-01' date",
+        "explode(array(TIMESTAMP'2024-01-01', TIMESTAMP'2024-01-03')) file_time").selectExpr(
+        "*", "1 monthly_salary", "if(line_no = 499, day(file_time), 7) health_score", "1.5D current_debt", "'x' category", "true risky_customer_flag")
+    assert late_snapshot_loans(loans, snaps).count() == 1
