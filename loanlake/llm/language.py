@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.llm.tables import sample_texts
 from loanlake.llm.tokens import slices
 
 HASHED = 1 << 16
@@ -148,18 +149,17 @@ def train(texts: pa.Array, labels: list[str]) -> Model:
 
 
 def fit(spark: SparkSession, docs: DataFrame, text: str = "text", label: str = "lang", docs_each: int = FIT_DOCS) -> Model:
-    """Learns from about ``docs_each`` texts of each language, chosen by a hash of the text.
+    """Learns from about ``docs_each`` distinct texts of each language, chosen by a hash of the text.
 
-    Only texts of up to 20,000 characters take part in fitting. Rows without text or label do not.
+    Texts of over 20,000 characters take part, with their beginning, where a language has too few
+    others. Rows without text or label do not.
     """
-    usable = docs.select(F.col(text).cast("string").alias("text"), F.col(label).cast("string").alias("lang")).where(
-        (F.length("text") <= FIT_CHARS) & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not sizes:
+    usable = docs.select(F.col(text).cast("string").alias("text"), F.col(label).cast("string").alias("label")).where(
+        "text is not null and label is not null")
+    chosen = sample_texts(usable, docs_each, FIT_CHARS).toPandas().sort_values(["label", "text"])
+    if chosen.empty:
         return Model([], np.zeros((HASHED, 0), np.float32), np.zeros((0, 0)))
-    rate = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, docs_each / n))))[F.col("lang")]
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < rate * 1_000_000).toPandas()
-    return train(pa.array(chosen["text"], pa.string()), chosen["lang"].tolist())
+    return train(pa.array(chosen["text"], pa.string()), chosen["label"].tolist())
 
 
 def identify(spark: SparkSession, docs: DataFrame, model: Model, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm.quality import let
-from loanlake.llm.tables import stored
+from loanlake.llm.tables import sample_texts, stored
 
 FIT_ROWS = 2_000
 WORD_BUCKETS = 4_096
@@ -39,15 +39,14 @@ class Mixture(NamedTuple):
 
 
 def fit_classifier(labelled: DataFrame, domains: list[str], text: str, domain: str, rows: int = FIT_ROWS) -> PipelineModel:
-    """A word-based classifier fitted to about ``rows`` texts of the labelled table, chosen by hash."""
+    """A word-based classifier fitted to about ``rows`` distinct texts of the labelled table, as many for each domain."""
     number = F.create_map(*(F.lit(x) for i, d in enumerate(domains) for x in (d, float(i))))[F.col(domain).cast("string")]
-    usable = labelled.select(F.col(text).cast("string").alias("_text"), number.alias("_label")).where("_text is not null and _label is not null")
-    counts = usable.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()
-    missing = [d for i, d in enumerate(domains) if float(i) not in {r["_label"] for r in counts}]
+    usable = labelled.select(F.col(text).cast("string").alias("text"), number.alias("label")).where("text is not null and label is not null")
+    sample = stored(labelled.sparkSession, sample_texts(usable, rows // len(domains)), "domain-texts").toDF("_text", "_label")
+    present = {r["_label"] for r in sample.select("_label").distinct().collect()}
+    missing = [d for i, d in enumerate(domains) if float(i) not in present]
     if missing:
         raise ValueError(f"the labelled table has no text of {', '.join(missing)}")
-    rates = F.create_map(*(F.lit(x) for r in counts for x in (r["_label"], min(1.0, rows / len(domains) / r["n"]))))
-    sample = usable.where(F.pmod(F.xxhash64("_text"), F.lit(1_000_000)) < rates[F.col("_label")] * 1_000_000)
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}]+"),
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_BUCKETS, binary=True),

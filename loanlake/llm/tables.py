@@ -29,6 +29,27 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def sample_texts(docs: DataFrame, each: int, longest: int | None = None) -> DataFrame:
+    """About ``each`` distinct texts for every label of ``docs`` (columns text and label, without nulls).
+
+    Texts are counted and chosen by their hash, so copies neither crowd out a label nor enlarge
+    the sample. Those over ``longest`` characters only fill up labels with too few others, and
+    then only their first ``longest`` characters are returned.
+    """
+    is_long = F.length("text") > longest if longest else F.lit(False)
+    docs = docs.select("text", "label", is_long.cast("int").alias("long"))
+    counts: dict = {}
+    for r in docs.groupBy("label", "long").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect():
+        counts.setdefault(r["label"], [0, 0])[r["long"]] = r["n"]
+    if not counts:
+        return docs.select("text", "label")
+    rates = F.create_map(*(x for label, (short, long) in counts.items() for x in (F.lit(label), F.array(
+        F.lit(min(1.0, each / max(short, 1))), F.lit(min(1.0, max(0, each - short) / max(long, 1)))))))
+    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rates[F.col("label")][F.col("long")] * (1 << 40))
+    text = F.substring("text", 1, longest) if longest else F.col("text")
+    return chosen.select(text.alias("text"), "label").distinct()
+
+
 def part_starts(spark: SparkSession, table: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
     """For each ``part`` of ``table`` the sum of ``value`` in all earlier parts, within ``by``.
 

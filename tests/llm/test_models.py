@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.llm import language, mixing, toxicity
+from loanlake.llm.tables import sample_texts
 
 # Invented vocabularies; the marked words stand for insults.
 WORDS = {"aa": ["kando", "kamir", "kosta", "kelim", "kuron"], "bb": ["weblith", "wobrith", "wusleth", "waldoth", "wimroth"]}
@@ -103,3 +104,17 @@ def test_rates_may_fall_to_zero_and_unreachable_targets_are_an_error(spark):
     assert members.where(mixing._rate(F.col("_p"), pulls) == 0).count() == 1
     with pytest.raises(ValueError, match="instead of 0.9500"):
         mixing.fit_pulls(members, {"a": 0.95, "b": 0.05})
+
+
+def test_copied_and_long_texts_are_learned(spark, texts):
+    # Made-up words: all rows of cc are copies of one text, the only text of dd is a long one.
+    copied, long = " ".join(["mupfel", "mapfol", "mopful"] * 9), " ".join(["thyrrx", "thorrx"] * 2000)
+    rows = [(i, copied, "cc") for i in range(3000)] + [(5000, long, "dd")]
+    docs = texts.select("doc_id", "text", "lang").union(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    model = language.fit(spark, docs, docs_each=20)
+    assert model.languages == ["aa", "bb", "cc", "dd"]
+    got = language.identify(spark, docs.where("doc_id in (2999, 5000) and lang > 'bb'"), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in got} == {2999: "cc", 5000: "dd"}
+    sample = sample_texts(docs.where("text is not null").withColumnRenamed("lang", "label"), 20, 20_000)
+    assert sample.where("label = 'cc'").count() == 1 and sample.where("label = 'aa'").count() < 60
+    mixing.fit_classifier(docs, ["aa", "cc"], "text", "lang", rows=40)
