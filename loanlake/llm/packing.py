@@ -5,12 +5,16 @@ tokens; what a queue cannot spend in whole tokens is its deficit and counts in t
 sequence. After w sequences a queue has spent floor(w * upper) - floor(w * lower) tokens,
 where lower and upper bound its share of a sequence, so deficits carry over without a
 running state: any task can compute what any sequence holds.
+
+Sources too small for a queue of their own share one. They save up their deficits until these are
+worth a portion of a document, so that every stretch of the queue holds them in their proportions.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -20,12 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.tables import broadcast_if_small, cut, stored
+from loanlake.llm.tables import broadcast_if_small, cut, part_starts, stored
 from loanlake.llm.tokens import as_binary, encoder, narrow, slices, vocabulary
 
 SEQUENCE = 4096
 # A queue must get at least two tokens of a sequence; smaller sources share one queue.
 LEAST_SHARE = 2 / SEQUENCE
+PORTION = 64  # tokens that a source of the shared queue spends at once
 
 
 class Schedule:
@@ -140,14 +145,46 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, id
     return stored(spark, table, "token-ids"), stored_as
 
 
+def interleave(spark: SparkSession, table: DataFrame, paces: DataFrame, width: int) -> DataFrame:
+    """Portions of the documents of all sources in ``paces``, in one queue and in proportion to their pace.
+
+    A portion is due when its source, at its pace, has saved up for it. Where in the portion that
+    is depends on the source, which spreads sources of a single portion over the whole queue.
+    ``table`` has each document's ``start`` within its source; the result has that in the queue.
+    """
+    portions = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(PORTION).cast("long")), lambda at: F.struct(
+        at.alias("skip"), F.least(F.lit(PORTION), F.col("n") - at).alias("n"),
+        F.substring(F.col("ids"), (at * width + 1).cast("int"), F.lit(PORTION * width)).alias("ids")))
+    phase = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    due = table.join(broadcast_if_small(paces), "source").select(
+        "id", "source", "start", "pace", F.col("n").alias("doc_tokens"), F.explode(portions).alias("_p")).select(
+        "id", "source", "doc_tokens", "_p.*", (F.col("start") + F.col("_p.skip")).alias("place"),
+        ((F.col("start") + F.col("_p.skip") + F.col("_p.n") * phase) / F.col("pace")).alias("due"))
+    order = ["due", "source", "place"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, used = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            n = batch.column("n").to_numpy()
+            starts = used + np.cumsum(n) - n
+            used += int(n.sum())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(n), part, np.int64)), pa.array(starts.astype(np.int64))],
+                [*batch.schema.names, "part", "start"])
+
+    dealt = due.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "doc_tokens", "skip", "n", "ids")
+    queue = stored(spark, dealt.mapInArrow(run, "id long, doc_tokens long, skip long, n long, ids binary, part long, start long"), "shared-queue")
+    return queue.join(part_starts(spark, queue, "n"), "part").withColumn("start", F.col("part_start") + F.col("start"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, weights: dict[str, float] | None = None, end_id: int = 2,
          id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Cuts all documents into pieces and places them in sequences of at most 4096 tokens.
 
     Each document is its token ids followed by ``end_id``. ``weights`` gives the share of each
     source in a sequence while its documents last; by default the share is that of the whole
-    corpus, so that all queues end together. Sources without a weight, and those too small for two tokens of a sequence, share a
-    queue. A null text is an empty one, a null source is the source ''. Repeated rows are
+    corpus, so that all queues end together. Sources too small for two tokens of a sequence share a
+    queue with the sum of their weights. Those without a weight get two tokens of a sequence together. A null text is an empty one, a null source is the source ''. Repeated rows are
     packed as often as they occur. An empty table gives no pieces. Every token lies in exactly
     one piece, and no sequence has padding: the last ones have power-of-two lengths.
     """
@@ -155,36 +192,28 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, weights: dict[str
     totals = cut(spark, table.groupBy("source").agg(F.sum("n").alias("n")))
     n = totals.agg(F.sum("n")).first()[0] or 0
     if weights is None:
-        large = {r["source"]: r["n"] for r in totals.where(F.col("n") >= n * LEAST_SHARE).collect()}
-        shares = {k: v / max(n, 1) for k, v in large.items()}
+        paced = totals.withColumn("pace", F.col("n") / F.lit(float(max(n, 1))))
     else:
         whole = sum(weights.values())
-        shares = {k: v / whole for k, v in weights.items() if v / whole >= LEAST_SHARE}
-    names = sorted(shares, key=lambda k: (-shares[k], k))
-    known = F.col("source").isin(names) if names else F.lit(False)
-    rest = totals.where(~known).agg(F.sum("n")).first()[0] or 0
-    queues = {name: q for q, name in enumerate(names)}
-    others = len(names)
-    if names and rest < n * LEAST_SHARE:
-        others -= 1  # too small for a queue: behind the smallest one
-
-    queue = F.lit(others)
-    if queues:
-        queue = F.coalesce(F.create_map(*(F.lit(x) for kv in queues.items() for x in kv))[F.col("source")], F.lit(others))
-    by_part = table.groupBy("source", "part").agg(F.sum("n").alias("n")).withColumn("queue", queue)
-    before = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = cut(spark, by_part.select("source", "part", "queue", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
-    sizes = {r["queue"]: r["n"] for r in starts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    counts = [sizes.get(q, 0) for q in range(max(others + 1, len(names)))]
-    wanted = None
+        given = spark.createDataFrame([(k, v / whole) for k, v in weights.items() if v > 0], "source string, share double")
+        unweighted = totals.join(given, "source", "left_anti").agg(F.sum("n")).first()[0] or 1
+        paced = totals.join(given, "source", "left").select(
+            "source", "n", F.coalesce("share", F.col("n") * LEAST_SHARE / F.lit(float(unweighted))).alias("pace"), F.col("share").isNotNull().alias("weighted"))
+    large = F.col("pace") >= LEAST_SHARE
     if weights is not None:
-        wanted = [shares[k] for k in names] + [LEAST_SHARE] * (len(counts) - len(names))
-    schedule = Schedule(counts, wanted)
+        large &= F.col("weighted")
+    own = sorted(paced.where(large).collect(), key=lambda r: (-r["pace"], r["source"]))
+    shared = paced.where(~large)
+    rest, rest_pace = shared.agg(F.sum("n"), F.sum("pace")).first()
+    counts, wanted = [r["n"] for r in own], [r["pace"] for r in own]
+    if rest:
+        counts, wanted = [*counts, rest], [*wanted, rest_pace]
+    schedule = Schedule(counts or [0], None if weights is None else wanted or [1.0])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values(["queue", "start"], ignore_index=True)
-            start, n, queue = (batch[c].to_numpy() for c in ("start", "n", "queue"))
+            start, n, queue, skip, whole = (batch[c].to_numpy() for c in ("start", "n", "queue", "skip", "doc_tokens"))
             breaks = np.flatnonzero((queue[1:] != queue[:-1]) | (start[1:] != start[:-1] + n[:-1])) + 1
             for a, b in zip([0, *breaks], [*breaks, len(batch)]):
                 if a == b:
@@ -194,11 +223,20 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, weights: dict[str
                 inner = first - start[doc]
                 ids = [np.frombuffer(x, stored_as).astype("<u4") for x in batch["ids"].iloc[a:b]]
                 yield pd.DataFrame({
-                    "id": batch["id"].array[doc], "start": inner, "length": last - first,
+                    "id": batch["id"].array[doc], "start": skip[doc] + inner, "length": last - first,
                     "ids_crc32": [zlib.crc32(ids[d - a][i:i + k].tobytes()) for d, i, k in zip(doc, inner, last - first)],
-                    "doc_tokens": n[doc], "sequence_id": sequence, "offset": offset, "queue": queue[doc]})
-
-    placed = table.join(broadcast_if_small(starts.drop("n")), ["source", "part"]).select(
-        "id", "queue", (F.col("before") + F.col("start")).alias("start"), "n", "ids")
+                    "doc_tokens": whole[doc], "sequence_id": sequence, "offset": offset, "queue": queue[doc]})
+
+    within = table.join(part_starts(spark, table, "n", ["source"]), ["source", "part"]).withColumn("start", F.col("part_start") + F.col("start"))
+    columns = ["id", "queue", "start", "n", "ids", "skip", "doc_tokens"]
+    placed = []
+    if own or not rest:
+        queue = F.create_map(*(F.lit(x) for q, r in enumerate(own) for x in (r["source"], q)))[F.col("source")] if own else F.lit(0)
+        placed.append(within.withColumns({"queue": queue, "skip": F.lit(0).cast("long"), "doc_tokens": F.col("n")}).where(
+            "queue is not null").select(columns))
+    if rest:
+        portions = interleave(spark, within, shared.select("source", "pace"), np.dtype(stored_as).itemsize)
+        placed.append(portions.withColumn("queue", F.lit(len(own))).select(columns))
+    placed = reduce(DataFrame.union, placed)
     return placed.mapInPandas(run, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
                                    "offset long, queue int").withColumnRenamed("id", id_column)

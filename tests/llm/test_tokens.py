@@ -71,6 +71,28 @@ def test_every_sequence_has_the_target_shares(totals, weights):
         assert abs(np.diff(taken, axis=0)[0] - 4096 * share / share.sum()).max() <= 2
 
 
+@pytest.mark.parametrize("weighted", [False, True])
+def test_small_sources_share_every_sequence(spark, word_tokenizer, weighted):
+    # Made-up documents: one source with half of the text and 2,500 small ones with one document each.
+    small = spark.range(2500).selectExpr("id as doc_id", "repeat('the cat sat ', 10) as text", "concat('s', id) as source")
+    docs = small.union(spark.range(2500, 5000).selectExpr("id", "repeat('the cat sat ', 10)", "'hot'"))
+    weights = {"hot": 2500.0, **{f"s{i}": 1.0 for i in range(2500)}} if weighted else None
+    pieces = packing.pack(spark, docs, word_tokenizer, weights).toPandas()
+    assert pieces["length"].sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
+    full = pieces[pieces.groupby("sequence_id")["length"].transform("sum") == 4096]
+    tail = full[full["doc_id"] < 2500].groupby("sequence_id")
+    assert len(tail) == full["sequence_id"].nunique() > 10
+    assert tail["length"].sum().between(1900, 2200).iloc[:-2].all() and (tail["doc_id"].nunique() > 20).iloc[:-2].all()
+
+
+def test_small_sources_take_turns(spark, word_tokenizer):
+    # Made-up documents: 2,100 equal sources with four documents each, in the order of their sources.
+    docs = spark.range(8400).selectExpr("id as doc_id", "repeat('the cat sat ', 10) as text", "concat('s', id div 4) as source")
+    pieces = packing.pack(spark, docs, word_tokenizer).toPandas().sort_values(["sequence_id", "offset"])
+    first = pieces.iloc[:len(pieces) // 4]["doc_id"] // 4
+    assert first.nunique() > 2000
+
+
 def test_token_files_round_trip(spark, docs, byte_tokenizer):
     got = token_files.round_trip(spark, docs, byte_tokenizer).orderBy("start").collect()
     start = 0
