@@ -41,24 +41,25 @@ def passages(at: np.ndarray, scores: np.ndarray, neutral: float = NEUTRAL) -> li
 
     ``at`` are the positions of tokens with positive ``scores``; every other token scores
     ``neutral``, below zero. Each candidate keeps the running total before and after it; a new
-    one joins an earlier one that began lower and ended lower (Ruzzo and Tompa).
+    one joins an earlier one that began lower and ended lower (Ruzzo and Tompa). Each also keeps
+    the last one before it that began lower, so the search back skips those between.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for position, score in zip(at.tolist(), scores.tolist()):
         before = total + neutral * (position - last)
         total, last = before + score, position + 1
-        new = (position, position + 1, before, total)
+        start, low = position, before
         while True:
             j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
-                found.append(new)
+            while j >= 0 and found[j][2] >= low:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= total:
+                found.append((start, last, low, total, j))
                 break
-            new = (found[j][0], new[1], found[j][2], new[3])
+            start, low = found[j][0], found[j][2]
             del found[j:]
-    return [Passage(a, b, high - low) for a, b, low, high in found]
+    return [Passage(a, b, high - low) for a, b, low, high, _ in found]
 
 
 class Model(NamedTuple):

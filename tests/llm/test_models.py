@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,14 @@ def test_maximal_segments_equal_their_definition():
         assert [(p.start, p.end) for p in got] == best(scores)
 
 
+@pytest.mark.parametrize("first", [0.5, 1e6])
+def test_many_segments_take_linear_time(first):
+    n = 60_000
+    began = time.process_time()
+    assert len(toxicity.passages(np.arange(n) * 10, np.array([first] + [0.5] * (n - 1)))) == n
+    assert time.process_time() - began < 5
+
+
 def test_held_out_toxic_texts_are_found(spark, texts):
     model = toxicity.fit(spark, texts.drop("toxic"), texts.where("doc_id % 4 != 1").select("doc_id", "toxic"))
     scored = toxicity.score(spark, texts, model).select("doc_id", "toxic", "toxicity").collect()
