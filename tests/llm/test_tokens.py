@@ -12,12 +12,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from loanlake.llm import packing, sharding, token_files
-from loanlake.llm.tokens import Encoder, vocabulary
+from loanlake.llm.tokens import encoder, vocabulary
 
 
 def direct(path: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
@@ -28,13 +27,14 @@ def checksum(ids: list[int]) -> int:
 @pytest.mark.parametrize("name", ["word_tokenizer", "byte_tokenizer"])
 def test_pieces_encode_like_whole_texts(name, request):
     path = request.getfixturevalue(name)
-    encoder = Encoder(vocabulary(path)[0])
-    part = st.sampled_from(["a", "Bc", " ", "  ", "\n", "\t", "\x00", "\x1c", " ", "'s", "12", "!", "́", "ß", "<|endoftext|>"])
+    coder = encoder(vocabulary(path)[0])
+    coder.most = 60  # forget pieces often
+    part = st.sampled_from([".", "a.", ", ", "a", "Bc", " ", "  ", "\n", "\t", "\x00", "\x1c", " ", "'s", "12", "!", "́", "ß", "<|endoftext|>"])
 
     @settings(max_examples=60, deadline=None)
     @given(st.lists(st.lists(part, max_size=12).map("".join), min_size=1, max_size=4))
     def check(texts):
-        ids, counts = encoder.encode(pa.array(texts, pa.string()), 2)
+        ids, counts = coder.encode(pa.array(texts, pa.string()), 2)
         assert ids.tolist() == [i for t in texts for i in direct(path, t)]
         assert counts.sum() == len(ids)
 
