@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import embeddings, language, mixing, packing, quality, sharding, simhash, token_files, toxicity, urls
+from loanlake.llm import byte_bpe, embeddings, language, mixing, packing, quality, sharding, simhash, token_files, toxicity, urls
 
 # Host and path rules of the crawl: sites that are always or never taken.
 SITE_RULES = [
@@ -105,3 +105,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     mixture = mixing.fit(spark, docs, docs, LANGUAGE_WEIGHTS)
     return mixing.rates(docs.select("doc_id", "text"), mixture).select("doc_id", "mix.*")
+
+
+def byte_tokens_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of each document's byte-level token ids and of the bytes that they decode to."""
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    coded = table(spark, folder, "documents").select("doc_id", byte_bpe.encode(spark, F.col("text"), ranks).alias("ids"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(byte_bpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
