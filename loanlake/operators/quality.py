@@ -16,7 +16,7 @@ from loanlake.functions.cells import (
     snapshot_date_cell,
     text_cell,
 )
-from loanlake.sources.feeds import Feed
+from loanlake.sources.feeds import DRIVERS, LOANS, Feed
 
 # Currency codes a loan line may carry.
 CURRENCIES = ("USD", "EUR")
@@ -66,6 +66,10 @@ def snapshot_parse_rejects(lines: DataFrame) -> DataFrame:
     return _rejects(lines, checks, "reasons")
 
 
+# The check of each feed whose rejected lines are stored.
+PARSE_REJECTS = {LOANS.name: loan_parse_rejects, DRIVERS.name: snapshot_parse_rejects}
+
+
 def customer_record_issues(lines: DataFrame) -> DataFrame:
     """Customer lines with missing ids or contacts, bad e-mail shapes or non-standard codes."""
     email_ok = F.coalesce(F.col("email").rlike(EMAIL_PATTERN), F.lit(False))

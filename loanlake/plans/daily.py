@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.cells import utc_date
 from loanlake.functions.instants import to_micros
+from loanlake.operators import quality
 from loanlake.plans.jobs import JOB_IDS, DailyJobs, Interrupted
+from loanlake.plans.tables import land_raw
 from loanlake.session import new_work_folder
-from loanlake.sources.feeds import FEEDS, read_lines
+from loanlake.sources.deliveries import write_csv_files
+from loanlake.sources.feeds import DRIVERS, FEEDS, LOANS, csv_landing, read_lines
 from loanlake.sources.warehouse import Warehouse
 
 DAY_US = 86_400_000_000
 
 
-def open_jobs(spark: SparkSession, folder: str, label: str, clock=None) -> DailyJobs:
+def open_jobs(spark: SparkSession, folder: str, label: str, clock=None, quarantine: bool = False) -> DailyJobs:
     """Daily jobs over the landed tables in ``folder``, in a new warehouse, set up and seeded."""
     wh = Warehouse(spark, new_work_folder(spark, label))
-    jobs = DailyJobs(spark, wh, {f.name: read_lines(spark, folder, f) for f in FEEDS}, clock=clock)
+    jobs = DailyJobs(spark, wh, {f.name: read_lines(spark, folder, f) for f in FEEDS}, clock=clock, quarantine=quarantine)
     jobs.setup()
     return jobs
 
@@ -157,6 +160,50 @@ def daily_run_recovery(spark: SparkSession, folder: str, message: str = 'can\'t
         "attempt", "job", "status", "rows_read", "rows_written", "table_rows", "error_message")
 
 
+def loan_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table of the silver loan load: lines with a missing or malformed value, and which."""
+    jobs = open_jobs(spark, folder, "loan-rejects", quarantine=True)
+    jobs.silver_loans(_now())
+    return jobs.rejects_table(LOANS)
+
+
+def snapshot_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table of the snapshot load: lines whose values defaults would hide."""
+    jobs = open_jobs(spark, folder, "snapshot-rejects", quarantine=True)
+    jobs.silver_drivers(_now())
+    return jobs.rejects_table(DRIVERS)
+
+
+def withdraw_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """KPIs after a daily run from which loan files sent twice were taken out again."""
+    jobs = open_jobs(spark, folder, "withdraw-resent")
+    jobs.run_all(_now())
+    jobs.withdraw_files(quality.resent_files(read_lines(spark, folder, LOANS), LOANS))
+    return jobs.kpi_table()
+
+
+def csv_landing_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily jobs over landing folders of CSV files: each enriched loan with its borrower's master record.
+
+    The landed tables are first written back as the CSV files they came from.
+    """
+    root = new_work_folder(spark, "csv-landing")
+    for feed in FEEDS:
+        write_csv_files(spark, read_lines(spark, folder, feed), feed, f"{root}/landing/{feed.name}")
+    return run_csv_landing(spark, f"{root}/landing", f"{root}/warehouse").borrowers_table()
+
+
+def run_csv_landing(spark: SparkSession, landing: str, warehouse: str) -> DailyJobs:
+    """Lands the new files of the feeds' folders under ``landing`` as raw text, then runs the daily jobs on them."""
+    jobs = DailyJobs(spark, Warehouse(spark, warehouse), {f.name: csv_landing(spark, f"{landing}/{f.name}", f) for f in FEEDS})
+    jobs.setup()
+    hi = _now()
+    for feed in FEEDS:
+        land_raw(jobs.wh, jobs.landing[feed.name], feed, hi)
+    jobs.run_all(hi)
+    return jobs
+
+
 def delivery_days(spark: SparkSession, folder: str) -> tuple[int, int]:
     """First and last UTC delivery day (epoch microseconds of 00:00) over all feeds."""
     days = None

@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlake.functions.instants import to_micros
-from loanlake.operators import clean, enrich, kpis
+from loanlake.operators import clean, enrich, kpis, quality
 from loanlake.operators.latest import latest_by_key, latest_by_key_strict, non_null
 from loanlake.sources.control import KpiBacklog, RunIds, RunLog, Watermarks
-from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, in_window
-from loanlake.sources.warehouse import VERSION, Warehouse
+from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, Landing, lines_between
+from loanlake.sources.warehouse import VERSION, Warehouse, observed
 
 LOG = logging.getLogger("loanlake.jobs")
 
@@ -47,6 +47,12 @@ LOAN_FEATURES = "loan_features"
 LOAN_KPIS = "loan_kpis"
 SNAPSHOTS_DAILY = "snapshots_daily"
 BATCH = "batch"
+# Lines that silver keeps although a required value is missing or malformed, by feed.
+REJECTS = {LOANS.name: "rejected_loans", DRIVERS.name: "rejected_drivers"}
+REJECTS_SCHEMA = "file_name string, line_no int, customer_id string, reasons array<string>, batch long"
+# Loan files that no load may bring back.
+WITHDRAWN = "withdrawn_files"
+WITHDRAWN_SCHEMA = "file_name string"
 
 # Scheduler job ids of the daily jobs, in run order.
 JOB_IDS = {
@@ -57,6 +63,8 @@ JOB_IDS = {
     "loan_features": 5,
     "gold_loan_kpis": 6,
 }
+# Jobs that run on demand.
+OTHER_JOB_IDS = {"withdraw_files": 7}
 
 _LINEAGE = [
     T.StructField("IngestedDate", T.TimestampType()),
@@ -142,14 +150,6 @@ class TaskRecord:
     extra: dict = field(default_factory=dict)
 
 
-def observed(obs: Observation, name: str = "rows") -> int:
-    """A count collected during a write; an empty input yields no metrics, which reads as 0."""
-    try:
-        return int(obs.get.get(name, 0))
-    except Exception:
-        return 0
-
-
 def _ts(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
@@ -164,13 +164,15 @@ class DailyJobs:
     """The daily jobs over one warehouse and one set of landed feeds.
 
     ``landing`` maps a feed name (``transactions``, ``customer_drivers``, ``customers``) to
-    the DataFrame of its landed lines. ``clock`` returns the current time in epoch
+    the DataFrame of its landed lines, or to its CSV folder (``csv_landing``). ``clock`` returns the current time in epoch
     microseconds and fixes each job's ``hi``; inject it to make runs reproducible.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, landing: dict[str, DataFrame],
-                 clock: Callable[[], int] | None = None, job_run_id: int | None = None):
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, landing: dict[str, Landing],
+                 clock: Callable[[], int] | None = None, job_run_id: int | None = None, quarantine: bool = False):
+        """With ``quarantine`` the silver loads also store which lines lack a valid value, and where."""
         self.spark = spark
+        self.quarantine = quarantine
         self.wh = warehouse
         self.landing = landing
         self.marks = Watermarks(warehouse)
@@ -186,7 +188,7 @@ class DailyJobs:
 
     def _ids(self, job: str) -> RunIds:
         self._task_counter += 1
-        return RunIds(JOB_IDS.get(job, 0), self.job_run_id, self.job_run_id * 100 + self._task_counter)
+        return RunIds((JOB_IDS | OTHER_JOB_IDS).get(job, 0), self.job_run_id, self.job_run_id * 100 + self._task_counter)
 
     @contextmanager
     def _task(self, job: str, target: str) -> Iterator[TaskRecord]:
@@ -227,18 +229,24 @@ class DailyJobs:
             lo = self.marks.get(feed.ingest_process)
             # An earlier time than the bookmark reads nothing and leaves the bookmark where it is.
             hi = max(lo, to_micros(hi) if hi is not None else self.clock())
-            window = in_window(self.landing[feed.name], _ts(lo), _ts(hi))
+            window = lines_between(self.landing[feed.name], _ts(lo), _ts(hi))
+            if feed is LOANS:
+                window = window.join(self.withdrawn(), "file_name", "left_anti")
             lines, seen = count_rows(window)
             rows, kept = count_rows(build(lines, _ts(hi)).withColumn(BATCH, F.lit(lo)))
-            quality = Observation()
+            figures = Observation()
             if checks:
-                rows = rows.observe(quality, *[cond.alias(name) for name, cond in checks.items()])
+                rows = rows.observe(figures, *[cond.alias(name) for name, cond in checks.items()])
             self.wh.replace_partitions(table, rows, partition_by)
             if after_write is not None:
                 after_write(window)
+            if feed.name in REJECTS and self.quarantine:
+                # The same partition key as the batch: a retry replaces its rejects as well.
+                rejects = quality.PARSE_REJECTS[feed.name](window).withColumn(BATCH, F.lit(lo))
+                self.wh.replace_partitions(REJECTS[feed.name], rejects, [BATCH])
             rec.rows_read, rec.rows_written = observed(seen), observed(kept)
             for name in checks or {}:
-                rec.extra[name] = observed(quality, name)
+                rec.extra[name] = observed(figures, name)
             rec.operation, rec.committed_us = "WRITE", self.clock()
             self._written(job, interrupt)
             self.marks.set(feed.ingest_process, hi)
@@ -318,22 +326,17 @@ class DailyJobs:
             init = to_micros("1999-12-31 00:00:00.313")
             lo_l, hi_l = marks.get(LOANS.transform_process, init), marks.get(LOANS.ingest_process, init)
             lo_d, hi_d = marks.get(DRIVERS.transform_process, init), marks.get(DRIVERS.ingest_process, init)
-            loans = self.wh.read(SILVER_LOANS, SILVER_LOANS_SCHEMA).where(F.col("IngestedDate") <= _ts(hi_l))
+            loans = self._kept(self.wh.read(SILVER_LOANS, SILVER_LOANS_SCHEMA).where(F.col("IngestedDate") <= _ts(hi_l)))
             drivers = self.wh.read(SILVER_DRIVERS, SILVER_DRIVERS_SCHEMA).where(F.col("IngestedDate") <= _ts(hi_d))
             new_loans = loans.where(F.col("IngestedDate") > _ts(lo_l))
             new_snaps = non_null(drivers.where(F.col("IngestedDate") > _ts(lo_d)), ["customer_id", "date"])
             dates = affected_dates(loans, new_loans, new_snaps)
             rec.extra["dates"] = dates
             if dates:
-                in_dates = loans.where(F.col("date").isin(dates) & F.col("customer_id").isNotNull())
-                in_dates, seen = count_rows(in_dates)
-                # The deduplicated daily snapshots, pruned to dates that can serve these loans.
-                snaps = self.wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date") <= F.lit(max(dates)))
-                features, kept = count_rows(enrich.enrich_as_of(in_dates, snaps))
-                self.wh.replace_partitions(LOAN_FEATURES, features, ["date"], rebalance=True)
+                seen, kept = rewrite_features(self.wh, loans, dates)
                 # The audit counts feature rows on both sides.
-                rec.rows_read = rec.rows_written = observed(kept)
-                rec.extra["loans_without_snapshot"] = observed(seen) - rec.rows_written
+                rec.rows_read = rec.rows_written = kept
+                rec.extra["loans_without_snapshot"] = seen - kept
             else:
                 rec.rows_read, rec.rows_written = 0, 0
             rec.operation, rec.committed_us = "WRITE", self.clock()
@@ -352,25 +355,61 @@ class DailyJobs:
         """
         with self._task("gold_loan_kpis", LOAN_KPIS) as rec:
             rec.operation = "CREATE OR REPLACE TABLE AS SELECT"
-            features = self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA)
-            if waiting_only:
-                dates = self.backlog.dates()
-                if not dates:
-                    rec.rows_read, rec.rows_written = 0, 0
-                    return rec
-                features = features.where(F.col("date").isin(dates))
-            features, seen = count_rows(features)
-            out, kept = count_rows(kpis.loan_kpis(features))
             if waiting_only:
-                self.wh.replace_partitions(LOAN_KPIS, out, ["date"], rebalance=True)
+                rec.rows_read, rec.rows_written = self._refresh_kpis()
             else:
+                features, seen = count_rows(self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA))
+                out, kept = count_rows(kpis.loan_kpis(features))
                 self.wh.replace_table(LOAN_KPIS, out, ["date"])
-            self._written("gold_loan_kpis")
-            self.backlog.clear()
-            rec.rows_read, rec.rows_written = observed(seen), observed(kept)
+                self._written("gold_loan_kpis")
+                self.backlog.clear()
+                rec.rows_read, rec.rows_written = observed(seen), observed(kept)
+            rec.committed_us = self.clock()
+        return rec
+
+    def _refresh_kpis(self) -> tuple[int, int]:
+        """Replaces the KPIs of all waiting dates; returns the features read and the KPI rows written."""
+        dates = self.backlog.dates()
+        if not dates:
+            return 0, 0
+        counts = rewrite_kpis(self.wh, dates)
+        self._written("gold_loan_kpis")
+        self.backlog.clear()
+        return counts
+
+    def withdraw_files(self, files: DataFrame) -> TaskRecord:
+        """Takes the loan files named in ``files`` (column file_name) out of silver loans, features and KPIs.
+
+        The names are stored first and every later load leaves these files out, so a failed
+        withdrawal can be repeated and a retried load brings nothing back. Only the batches and loan dates that
+        hold lines of the files are rewritten. Files already withdrawn or never loaded change nothing.
+        """
+        with self._task("withdraw_files", SILVER_LOANS) as rec:
+            rec.operation = "DELETE"
+            self.wh.append(WITHDRAWN, files.select("file_name").distinct().join(self.withdrawn(), "file_name", "left_anti"))
+            loans = self.wh.read(SILVER_LOANS, SILVER_LOANS_SCHEMA)
+            gone = self.withdrawn().withColumnRenamed("file_name", "InputFile")
+            touched = loans.join(gone, "InputFile", "left_semi").groupBy(BATCH, "date").agg(F.count(F.lit(1)).alias("n")).collect()
+            rec.rows_read = rec.rows_written = sum(r["n"] for r in touched)
+            kept = self._kept(loans)
+            if dates := sorted({r["date"] for r in touched if r["date"] is not None}):
+                rewrite_features(self.wh, kept, dates, shrinking=True)
+                self.backlog.add(dates)
+            self._refresh_kpis()
+            # The lines go last: until then a repeated withdrawal finds them and does everything again.
+            if batches := sorted({r[BATCH] for r in touched}):
+                self.wh.replace_values(SILVER_LOANS, kept.where(F.col(BATCH).isin(batches)).sortWithinPartitions(BATCH, "date"), BATCH, batches, rebalance=False)
             rec.committed_us = self.clock()
         return rec
 
+    def withdrawn(self) -> DataFrame:
+        """Names of the loan files taken out for good."""
+        return self.wh.read(WITHDRAWN, WITHDRAWN_SCHEMA)
+
+    def _kept(self, loans: DataFrame) -> DataFrame:
+        """Silver loans without lines of withdrawn files."""
+        return loans.join(self.withdrawn().withColumnRenamed("file_name", "InputFile"), "InputFile", "left_anti").select(loans.columns)
+
     # ------------------------------------------------------------------ orchestration
 
     def run_all(self, hi: int | str | None = None) -> dict[str, TaskRecord]:
@@ -403,9 +442,18 @@ class DailyJobs:
     def master_table(self) -> DataFrame:
         return self.wh.read_version(CUSTOMER_MASTER, MASTER_SCHEMA).select(*clean.CUSTOMER_COLUMNS, *clean.SILVER_LINEAGE)
 
+    def rejects_table(self, feed: Feed) -> DataFrame:
+        """Lines of a feed with a missing or malformed required value, and the cells concerned."""
+        return self.wh.read(REJECTS[feed.name], REJECTS_SCHEMA).drop(BATCH)
+
     def features_table(self) -> DataFrame:
         return self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA).select(*enrich.FEATURE_COLUMNS)
 
+    def borrowers_table(self) -> DataFrame:
+        """Each loan with its features and the borrower's name, address and status in the customer master."""
+        people = self.master_table().select("customer_id", "first_name", "last_name", "customer_address", "active_status")
+        return self.features_table().join(people, "customer_id", "left").select(*enrich.FEATURE_COLUMNS, *people.columns[1:])
+
     def table_rows(self, job: str) -> int:
         """Rows that the table of a daily job holds now."""
         name = TARGETS[job]
@@ -415,7 +463,7 @@ class DailyJobs:
     def audit_table(self) -> DataFrame:
         """Audited task runs with the name of their job and the message they left in the error log, if any."""
         job = F.lit(None).cast("string")
-        for name, job_id in JOB_IDS.items():
+        for name, job_id in (JOB_IDS | OTHER_JOB_IDS).items():
             job = F.when(F.col("job_id") == str(job_id), name).otherwise(job)
         errors = self.runlog.error_rows().select(F.col("taskRunId").cast("string").alias("taskRunId"), "error_message")
         runs = self.runlog.audit_rows()
@@ -425,6 +473,33 @@ class DailyJobs:
         return self.wh.read(LOAN_KPIS, KPI_SCHEMA).select(*kpis.KPI_KEYS, *kpis.KPI_MEASURES)
 
 
+def rewrite_features(wh: Warehouse, loans: DataFrame, dates: list, shrinking: bool = False) -> tuple[int, int]:
+    """Replaces the features of the given loan dates; returns how many loans they have, and how many with a snapshot.
+
+    With ``shrinking`` a date may lose all its features, as after a withdrawal.
+    """
+    in_dates, seen = count_rows(loans.where(F.col("date").isin(dates) & F.col("customer_id").isNotNull()))
+    # The deduplicated daily snapshots, pruned to dates that can serve these loans.
+    snaps = wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date") <= F.lit(max(dates)))
+    features, kept = count_rows(enrich.enrich_as_of(in_dates, snaps))
+    if shrinking:
+        wh.replace_values(LOAN_FEATURES, features, "date", dates)
+    else:
+        wh.replace_partitions(LOAN_FEATURES, features, ["date"], rebalance=True)
+    return observed(seen), observed(kept)
+
+
+def rewrite_kpis(wh: Warehouse, dates: list) -> tuple[int, int]:
+    """Replaces the KPIs of the given loan dates; returns the features read and the KPI rows written.
+
+    Groups left without features disappear.
+    """
+    features, seen = count_rows(wh.read(LOAN_FEATURES, FEATURES_SCHEMA).where(F.col("date").isin(dates)))
+    out, kept = count_rows(kpis.loan_kpis(features))
+    wh.replace_values(LOAN_KPIS, out, "date", dates)
+    return observed(seen), observed(kept)
+
+
 def merge_daily_snapshots(wh: Warehouse, lines: DataFrame) -> None:
     """Merge a delivery of snapshot lines into the deduplicated table partitioned by snapshot date.
 

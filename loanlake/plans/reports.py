@@ -151,14 +151,6 @@ def score_moving_avg(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 
-def loan_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.loan_parse_rejects(inputs.loan_lines(spark, folder))
-
-
-def snapshot_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.snapshot_parse_rejects(inputs.driver_lines(spark, folder))
-
-
 def customer_record_issues(spark: SparkSession, folder: str) -> DataFrame:
     return quality.customer_record_issues(inputs.customer_lines(spark, folder))
 

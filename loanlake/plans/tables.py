@@ -10,7 +10,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.functions.cells import utc_date
+from loanlake.functions.cells import loan_date_cell, utc_date
 from loanlake.functions.instants import to_micros
 from loanlake.operators import clean, enrich, late, upsert
 from loanlake.operators import watermarks as wm
@@ -28,7 +28,7 @@ from loanlake.plans.jobs import (
 )
 from loanlake.session import new_work_folder
 from loanlake.sources.control import WATERMARKS, RunIds, RunLog, Watermarks
-from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, in_window, read_lines
+from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, Landing, in_window, lines_between, read_lines
 from loanlake.sources.warehouse import Warehouse
 
 
@@ -43,7 +43,7 @@ def _ts(micros: int):
 # ---------------------------------------------------------------- raw landing
 
 
-def land_raw(wh: Warehouse, lines: DataFrame, feed: Feed, hi: int) -> None:
+def land_raw(wh: Warehouse, landing: Landing, feed: Feed, hi: int) -> None:
     """Append the feed's lines delivered after its landing bookmark and up to ``hi`` as raw text.
 
     The batch is written as its own partition (keyed by the bookmark), so a retry replaces
@@ -54,7 +54,7 @@ def land_raw(wh: Warehouse, lines: DataFrame, feed: Feed, hi: int) -> None:
     process = f"Land {feed.name}"
     lo = marks.get(process)
     hi = max(lo, hi)
-    rows = clean.bronze(in_window(lines, _ts(lo), _ts(hi)), feed, _ts(hi)).withColumn(BATCH, F.lit(lo))
+    rows = clean.bronze(lines_between(landing, _ts(lo), _ts(hi)), feed, _ts(hi)).withColumn(BATCH, F.lit(lo))
     wh.replace_partitions(f"bronze_{feed.name}", rows, [BATCH])
     marks.set(process, hi)
 
@@ -101,34 +101,33 @@ def driver_daily_partitions(spark: SparkSession, folder: str, split: str = "2024
 def load_daily_loans(wh: Warehouse, lines: DataFrame) -> None:
     """Write loan lines into the table partitioned by business date and delivery day.
 
-    Each line's delivery is the UTC day of its file's time. Several files may arrive on one day,
-    so the partitions of the lines given are rewritten with the stored lines of all other files.
-    Loading a file, a day or a date again never duplicates or loses a line, and a late line for
-    an old date adds a partition next to earlier deliveries.
+    Each line's delivery is the UTC day of its file's time. Files and even lines of a file may share a
+    partition, so the partitions of the lines given are rewritten with all other stored lines.
+    Loading a file, a day, a date or any other part again never duplicates or loses a line, and a late
+    line for an old date adds a partition next to earlier deliveries.
     """
     typed = clean.typed_loans(lines).select(
-        *clean.LOAN_COLUMNS, F.col("file_name").alias("InputFile"),
+        *clean.LOAN_COLUMNS, F.col("file_name").alias("InputFile"), "line_no",
         F.date_format(utc_date("file_time"), "yyyyMMdd").cast("int").alias("delivery"),
     )
     if wh.exists(DAILY_LOANS):
-        # One row for each rewritten partition, with the files (one per sender and day) it is given anew.
-        given = typed.groupBy(F.col("date").alias("_date"), F.col("delivery").alias("_delivery")).agg(
-            F.collect_set("InputFile").alias("_files"))
+        given = typed.select(F.col("date").alias("_date"), F.col("delivery").alias("_delivery")).distinct()
         stored = wh.read(DAILY_LOANS)
-        others = stored.join(given, stored["date"].eqNullSafe(F.col("_date")) & (stored["delivery"] == F.col("_delivery"))).where(
-            ~F.array_contains("_files", F.col("InputFile")))
+        touched = stored.join(given, stored["date"].eqNullSafe(F.col("_date")) & (stored["delivery"] == F.col("_delivery")), "left_semi")
+        others = touched.join(typed.select("InputFile", "line_no"), ["InputFile", "line_no"], "left_anti")
         typed = typed.unionByName(others.select(typed.columns))
     wh.replace_partitions(DAILY_LOANS, typed, ["date", "delivery"], rebalance=True)
 
 
 def loan_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """All loan lines in (date, delivery) partitions, loaded in full and then with the first
-    delivery day reloaded."""
+    delivery day and the lines without a valid date reloaded."""
     wh = Warehouse(spark, new_work_folder(spark, "loan-daily"))
     lines = read_lines(spark, folder, LOANS)
     load_daily_loans(wh, lines)
     first_day = lines.agg(F.min(utc_date("file_time")).alias("d")).first()["d"]
     load_daily_loans(wh, lines.where(utc_date("file_time") == F.lit(first_day)))
+    load_daily_loans(wh, lines.where(loan_date_cell("date").isNull()))
     return wh.read(DAILY_LOANS).select(*clean.LOAN_COLUMNS, "InputFile")
 
 

@@ -21,8 +21,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +112,14 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def replace_values(self, name: str, df: DataFrame, by: str, values: Sequence, rebalance: bool = True) -> None:
+        """Replace the partitions of ``by`` that ``values`` lists; those without rows in ``df`` are empty afterwards."""
+        held = Observation()
+        self.replace_partitions(name, df.observe(held, F.collect_set(by).alias("held")), [by], rebalance)
+        rest = T.StructType([f for f in df.schema if f.name != by])
+        for value in set(values) - set(observed(held, "held", [])):
+            self.spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{self.path(name)}/{by}={value}")
+
     def replace_table(self, name: str, df: DataFrame, by: Sequence[str]) -> None:
         """Replace the whole table: partitions that ``df`` does not hold are gone afterwards."""
         df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(
@@ -130,6 +139,16 @@ class Warehouse:
         return version
 
 
+def observed(obs: Observation, name: str = "rows", empty: object = 0):
+    """A figure collected during a write; an input without rows leaves none, which reads as ``empty``."""
+    try:
+        return obs.get.get(name, empty)
+    except Py4JJavaError as e:
+        if "toPyRow" in str(e):
+            return empty
+        raise
+
+
 def _is_missing_path(e: AnalysisException) -> bool:
     cond = getattr(e, "getCondition", None) or getattr(e, "getErrorClass", None)
     code = cond() if cond else None

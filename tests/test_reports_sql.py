@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, duck_rows, mismatches, spark_rows
-from loanlake.plans import reference_sql, reports, tables
+from loanlake.plans import daily, reference_sql, reports, tables
 
 PAIRS = {
     name: getattr(reference_sql, name.upper() + "_SQL")
@@ -18,6 +18,9 @@ TABLE_PAIRS = {
     "watermark_rewind": reference_sql.WATERMARK_REWIND_SQL,
     "driver_daily_partitions": reference_sql.DRIVER_DAILY_PARTITIONS_SQL,
     "customer_day_features": reference_sql.CUSTOMER_DAY_FEATURES_SQL,
+    "loan_daily_partitions": reference_sql.LOAN_DAILY_PARTITIONS_SQL,
+    "loan_parse_rejects": reference_sql.LOAN_PARSE_REJECTS_SQL,
+    "snapshot_parse_rejects": reference_sql.SNAPSHOT_PARSE_REJECTS_SQL,
 }
 
 
@@ -40,7 +43,7 @@ def test_report_matches_sql(spark, folder, con, name):
 
 @pytest.mark.parametrize("name", sorted(TABLE_PAIRS))
 def test_table_run_matches_sql(spark, folder, con, name):
-    df = getattr(tables, name)(spark, folder)
+    df = getattr(tables if hasattr(tables, name) else daily, name)(spark, folder)
     assert not mismatches(spark_rows(df), duck_rows(con, TABLE_PAIRS[name], df.columns))
 
 
