@@ -30,7 +30,10 @@ CLOSE = 1e-3  # largest error of a domain's share, relative to its target
 
 
 class Mixture(NamedTuple):
-    """A domain classifier, each domain's pull on the rates, and the largest rate."""
+    """A domain classifier, each wanted domain's pull on the rates, and the largest rate.
+
+    The classifier knows ``domains`` in this order: those with a pull come first.
+    """
 
     domains: list[str]
     classifier: PipelineModel
@@ -38,28 +41,40 @@ class Mixture(NamedTuple):
     scale: float
 
 
-def fit_classifier(labelled: DataFrame, domains: list[str], text: str, domain: str, rows: int = FIT_ROWS) -> PipelineModel:
-    """A word-based classifier fitted to about ``rows`` distinct texts of the labelled table, as many for each domain."""
-    number = F.create_map(*(F.lit(x) for i, d in enumerate(domains) for x in (d, float(i))))[F.col(domain).cast("string")]
-    usable = labelled.select(F.col(text).cast("string").alias("text"), number.alias("label")).where("text is not null and label is not null")
-    sample = stored(labelled.sparkSession, sample_texts(usable, rows // len(domains)), "domain-texts").toDF("_text", "_label")
-    present = {r["_label"] for r in sample.select("_label").distinct().collect()}
-    missing = [d for i, d in enumerate(domains) if float(i) not in present]
-    if missing:
-        raise ValueError(f"the labelled table has no text of {', '.join(missing)}")
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}]+"),
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_BUCKETS, binary=True),
-        LogisticRegression(featuresCol="_counts", labelCol="_label", probabilityCol="_shares", rawPredictionCol="_raw",
-                           predictionCol="_best", regParam=0.01, maxIter=15),
-    ]).fit(sample)
+def fit_classifier(labelled: DataFrame, domains: list[str], text: str, domain: str, rows: int = FIT_ROWS) -> tuple[PipelineModel, list[str]]:
+    """A word-based classifier and the domains it knows: those of ``domains`` that the labelled table has texts of.
+
+    It is fitted to about ``rows`` distinct texts, as many for each domain. Without any it only counts words.
+    """
+    usable = labelled.select(F.col(text).cast("string").alias("text"), F.col(domain).cast("string").alias("label")).where(
+        F.col("text").isNotNull() & F.col("label").isin(domains))
+    sample = stored(labelled.sparkSession, sample_texts(usable, rows // max(1, len(domains))), "domain-texts")
+    present = {r["label"] for r in sample.select("label").distinct().collect()}
+    known = [d for d in domains if d in present]
+    stages = [RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}]+")]
+    number = F.lit(0.0)
+    if known:
+        number = F.create_map(*(F.lit(x) for i, d in enumerate(known) for x in (d, float(i))))[F.col("label")]
+        stages += [
+            HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_BUCKETS, binary=True),
+            LogisticRegression(featuresCol="_counts", labelCol="_label", probabilityCol="_shares", rawPredictionCol="_raw",
+                               predictionCol="_best", regParam=0.01, maxIter=15)]
+    return Pipeline(stages=stages).fit(sample.select(F.col("text").alias("_text"), number.alias("_label"))), known
 
 
 def _classified(docs: DataFrame, classifier: PipelineModel, text: str) -> DataFrame:
     """``docs`` plus its number of words ``_n`` and its domain probabilities ``_p``."""
-    ready = docs.withColumn("_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
-    return classifier.transform(ready).withColumn("_n", F.size(F.array_remove("_words", ""))).withColumn(
-        "_p", vector_to_array("_shares")).drop("_text", "_words", "_counts", "_raw", "_shares", "_best")
+    ready = classifier.transform(docs.withColumn("_text", F.coalesce(F.col(text).cast("string"), F.lit(""))))
+    shares = vector_to_array("_shares") if "_shares" in ready.columns else F.array().cast("array<double>")
+    return ready.withColumn("_n", F.size(F.array_remove("_words", ""))).withColumn("_p", shares).drop(
+        "_text", "_words", "_counts", "_raw", "_shares", "_best")
+
+
+def _wanted(p: Column, k: int) -> Column:
+    """The shares of the first ``k`` domains in a document, adding up to one; null if another domain has the largest share."""
+    first = F.slice(p, 1, k)
+    total = F.aggregate(first, F.lit(0.0), lambda a, b: a + b)
+    return F.when(F.array_max(first) >= F.array_max(p), F.transform(first, lambda x: x / total))
 
 
 def _rate(p: Column, pulls: list[float]) -> Column:
@@ -115,12 +130,18 @@ def fit(spark: SparkSession, docs: DataFrame, labelled: DataFrame, weights: dict
 
     The error of a domain counts relative to its target. Rates are scaled so that the largest
     is one: no document is repeated, and as many as possible stay.
+
+    Domains without a labelled text are left out, and the others share their weight. Documents of a domain with
+    weight 0 are not wanted at all. Without any labelled text, as in an empty table, all documents stay.
+    Weights that no choice of documents can meet raise a ``ValueError``.
     """
-    domains = sorted(weights)
-    target = {d: weights[d] / sum(weights.values()) for d in domains}
-    classifier = fit_classifier(labelled, domains, text, domain)
-    table = stored(spark, _classified(docs.select(text), classifier, text).select("_n", "_p"), "domains").where("_n > 0")
-    return Mixture(domains, classifier, *fit_pulls(table, target))
+    classifier, domains = fit_classifier(labelled, sorted(weights, key=lambda d: (weights[d] <= 0, d)), text, domain)
+    wanted = [d for d in domains if weights[d] > 0]
+    if not wanted:
+        return Mixture(domains, classifier, [], 1.0)
+    target = {d: weights[d] / sum(weights[w] for w in wanted) for d in wanted}
+    members = _classified(docs.select(text), classifier, text).select("_n", _wanted(F.col("_p"), len(wanted)).alias("_p"))
+    return Mixture(domains, classifier, *fit_pulls(stored(spark, members, "domains").where("_n > 0 and _p is not null"), target))
 
 
 def rates(docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
@@ -132,7 +153,12 @@ def rates(docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", text: st
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
 
     def decide(m: Column) -> Column:
-        rate = F.when(m["n"] == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), _rate(m["p"], mixture.pulls) / mixture.scale))
+        k = len(mixture.pulls)
+        if k:
+            rate = let(_wanted(m["p"], k), lambda p: F.when(p.isNull(), 0.0).otherwise(_rate(p, mixture.pulls) / mixture.scale))
+        else:
+            rate = F.lit(0.0 if mixture.domains else 1.0)
+        rate = F.when(m["n"] == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), rate))
         return let(rate, lambda r: F.struct(
             m["n"].cast("long").alias("n_words"), m["p"].alias("shares"), r.alias("rate"), (draw < r).alias("taken")))
 

@@ -96,6 +96,7 @@ def neighbours(spark: SparkSession, words: DataFrame) -> DataFrame:
     times in a row counts as left out at its last place. The words at an entry differ in a single
     letter, so an entry holds no more of them than there are letters.
     """
+    words = cut(spark, words)
     starts = number_nodes(spark, words.select("word"))
     endings = number_nodes(spark, words.select(F.reverse("word").alias("back"))).select(F.reverse("back").alias("word"), F.col("nodes").alias("ends"))
     known = cut(spark, words.join(starts, "word").join(endings, "word").withColumn("id", F.element_at("nodes", -1)))

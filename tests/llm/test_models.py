@@ -115,6 +115,19 @@ def test_rates_may_fall_to_zero_and_unreachable_targets_are_an_error(spark):
         mixing.fit_pulls(members, {"a": 0.95, "b": 0.05})
 
 
+def test_missing_and_unwanted_domains(spark, texts):
+    empty = texts.limit(0)
+    assert mixing.rates(empty, mixing.fit(spark, empty, empty, {"aa": 0.5, "bb": 0.5})).count() == 0
+    assert mixing.rates(texts, mixing.fit(spark, empty, empty, {"aa": 0.5, "bb": 0.5})).where("mix.taken").count() == texts.count()
+    # Nothing is labelled cc, so aa and bb share its weight.
+    even = mixing.rates(texts, mixing.fit(spark, texts, texts, {"aa": 0.4, "bb": 0.4, "cc": 0.2}))
+    words = even.agg(*(F.sum(F.col("mix.n_words") * F.col("mix.rate") * F.col("mix.shares")[k]) for k in range(2))).first()
+    assert words[0] == pytest.approx(words[1], rel=0.01)
+    for weights, kept in (({"aa": 1.0, "bb": 0.0}, {"aa"}), ({"bb": 2.0}, {"aa", "bb"}), ({"aa": 0.0}, set())):
+        taken = mixing.rates(texts, mixing.fit(spark, texts, texts, weights)).where("mix.taken and mix.n_words > 0")
+        assert {r["lang"] for r in taken.select("lang").distinct().collect()} == kept
+
+
 def test_copied_and_long_texts_are_learned(spark, texts):
     # Made-up words: all rows of cc are copies of one text, the only text of dd is a long one.
     copied, long = " ".join(["mupfel", "mapfol", "mopful"] * 9), " ".join(["thyrrx", "thorrx"] * 2000)
