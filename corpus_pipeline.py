@@ -7,6 +7,8 @@ Ids may be null or repeated, so the first stage gives every row a key that is st
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +29,25 @@ def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return docs if ROW_KEY in docs.columns else stored(spark, with_row_key(docs), "row-keys")
 
 
+def where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], column: str, condition: str) -> DataFrame:
+    """Rows of ``docs`` whose verdict, which ``judge`` writes to ``column``, meets the condition.
+
+    A column of that name in ``docs`` stays as it is.
+    """
+    held = f"_own_{column}"
+    kept = judge(docs.withColumnRenamed(column, held)).where(condition).drop(column)
+    return kept.withColumnRenamed(held, column).select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not find toxic."""
     model = toxicity.fit(spark, docs, queries.table(spark, sf_dir, "labels"))
-    return with_row_key(toxicity.score(spark, docs, model).where("toxicity.score < 0.5").select(docs.columns))
+    return with_row_key(where(docs, lambda d: toxicity.score(spark, d, model), "toxicity", "toxicity.score < 0.5"))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs).where("quality.kept").select(docs.columns)
+    return where(docs, quality.judge, "quality", "quality.kept")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +63,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Documents thinned so that each language has its target share of words."""
     docs = keyed(spark, docs)
     mixture = mixing.fit(spark, docs, docs, queries.LANGUAGE_WEIGHTS)
-    return mixing.rates(docs, mixture, id_column=ROW_KEY).where("mix.taken").select(docs.columns)
+    return where(docs, lambda d: mixing.rates(d, mixture, id_column=ROW_KEY), "mix", "mix.taken")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
