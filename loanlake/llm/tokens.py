@@ -17,7 +17,7 @@ RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
 PIECE = re.compile(r"\s*\S+|\s+")
 # Separators that only Python counts as white space: a piece must not end there.
 DOUBTFUL = re.compile("[\x1c-\x1f]")
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 BATCH_BYTES = 4_000_000
 
 
