@@ -25,6 +25,7 @@ from loanlake.session import new_work_folder
 
 SEGMENT_TOKENS = 4_000_000
 SAMPLED = 256
+KEPT_PIECES = 400_000  # encoding tasks hold little else
 SEGMENT = "part long, segment long, doc_ids array<bigint>, n_tokens long, id_type string, ids binary, ends binary"
 
 
@@ -96,7 +97,7 @@ def write(spark: SparkSession, docs: DataFrame, folder: str, tokenizer: str, end
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(slices, batches)):
-            ids, counts = encoder(shared.value).encode(batch.column("text"), end_id)
+            ids, counts = encoder(shared.value, KEPT_PIECES).encode(batch.column("text"), end_id)
             yield pa.RecordBatch.from_arrays([batch.column("id"), as_binary(ids, counts, id_type)], ["id", "ids"])
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -88,7 +88,7 @@ class PieceEncoder:
 _encoders: dict[int, PieceEncoder] = {}
 
 
-def encoder(vocabulary: str) -> PieceEncoder:
+def encoder(vocabulary: str, most: int = KEPT_PIECES) -> PieceEncoder:
     """The worker process's encoder for the content of a tokenizer's JSON file: later tasks find its pieces again.
 
     Special tokens of the vocabulary that stand in a text get their own ids, as in a plain call of the library.
@@ -100,6 +100,7 @@ def encoder(vocabulary: str) -> PieceEncoder:
 
         tokenizer = Tokenizer.from_str(vocabulary)
         _encoders[key] = PieceEncoder(lambda pieces: (x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
+    _encoders[key].most = most
     return _encoders[key]
 
 
