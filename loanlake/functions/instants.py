@@ -49,3 +49,9 @@ def ts_lit(value: str | datetime | int) -> Column:
 def day_micros(day: str) -> int:
     """Epoch microseconds of 00:00 UTC of a ``yyyy-MM-dd`` day."""
     return to_micros(day)
+
+
+def next_midnight(time: str) -> Column:
+    """The first 00:00 at or after each time of a column, in the session's time zone."""
+    day = F.date_trunc("day", time)
+    return F.when(F.col(time) == day, day).otherwise(day + F.expr("interval 1 day"))

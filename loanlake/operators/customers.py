@@ -24,6 +24,20 @@ def master_from_log(typed_customers: DataFrame, as_of: Column | None = None) ->
     return latest_by_key(log, ["customer_id"], DELIVERY_ORDER)
 
 
+def master_versions(log: DataFrame) -> DataFrame:
+    """Versions of the master, numbered from 0, that the runs recorded in a change log built.
+
+    ``log`` has the run time of each line in ``IngestedDate``. Runs without a customer id built none. The
+    windows hold one row per run, not the log: ids count in the run that first brought them.
+    """
+    first = log.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min("IngestedDate").alias("built_to"))
+    runs = log.where(F.col("customer_id").isNotNull()).select(F.col("IngestedDate").alias("built_to"), F.lit(0).alias("n"))
+    per_run = runs.unionByName(first.select("built_to", F.lit(1).alias("n"))).groupBy("built_to").agg(F.sum("n").alias("n"))
+    order = Window.orderBy("built_to")
+    return per_run.select(
+        (F.row_number().over(order) - 1).cast("long").alias("version"), "built_to", F.sum("n").over(order).alias("row_count"))
+
+
 def customer_history(typed_customers: DataFrame) -> DataFrame:
     """Version history with validity intervals.
 
@@ -91,7 +105,7 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     return out.where((F.col("change_type") == "new") | (F.size("changed_columns") > 0))
 
 
-def master_checks(log: DataFrame, master: DataFrame, null_id_lines: DataFrame) -> DataFrame:
+def master_checks(log: DataFrame, master: DataFrame) -> DataFrame:
     """Reconcile a master with its change log: id counts, duplicates, stale rows, lines without id."""
     latest = master_from_log(log).select(*CUSTOMER_COLUMNS)
     ids_in_log = log.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
@@ -104,7 +118,7 @@ def master_checks(log: DataFrame, master: DataFrame, null_id_lines: DataFrame) -
         ("ids_in_master", master),
         ("duplicate_ids", dup),
         ("stale_rows", stale),
-        ("null_id_lines", null_id_lines),
+        ("null_id_lines", log.where(F.col("customer_id").isNull())),
     ]
     frames = [df.select(F.lit(name).alias("check"), F.count(F.lit(1)).cast("long").alias("value")) for name, df in checks]
     out = frames[0]

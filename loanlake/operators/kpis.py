@@ -7,7 +7,7 @@ never converted. NULL keys form their own groups; NULL values are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.cells import month_text
@@ -39,6 +39,47 @@ def loan_kpis(features: DataFrame) -> DataFrame:
     )
 
 
+# Feature columns whose sum and number of values a KPI state keeps.
+STATE_VALUES = ("loan_amount", "current_debt", "interest_rate", "health_score", "monthly_salary")
+STATE_COLUMNS = (*[f"{c}_{part}" for c in STATE_VALUES for part in ("sum", "count")], "interest_rate_min", "interest_rate_max")
+
+
+def kpi_states(features: DataFrame) -> DataFrame:
+    """Mergeable KPI state of each (date, term, currency, channel, category): sums and counts instead of means."""
+    return features.groupBy(*KPI_KEYS).agg(
+        F.count(F.lit(1)).alias("loans"),
+        *[f(c).cast(kind).alias(f"{c}_{part}") for c in STATE_VALUES
+          for f, kind, part in ((F.sum, "double", "sum"), (F.count, "long", "count"))],
+        F.min("interest_rate").alias("interest_rate_min"),
+        F.max("interest_rate").alias("interest_rate_max"),
+    )
+
+
+def measures() -> list[Column]:
+    """The eight KPI measures of a state, or of merged states; a measure without values is NULL."""
+
+    def mean(c: str) -> Column:
+        return F.try_divide(F.col(f"{c}_sum"), F.col(f"{c}_count"))
+
+    columns = (F.col("loan_amount_sum"), mean("loan_amount"), F.col("current_debt_sum"), mean("interest_rate"),
+               F.col("interest_rate_min"), F.col("interest_rate_max"), mean("health_score"), mean("monthly_salary"))
+    return [c.alias(name) for c, name in zip(columns, KPI_MEASURES)]
+
+
+def loan_kpi_periods(states: DataFrame) -> DataFrame:
+    """KPIs per calendar month and quarter, merged from daily states; every loan weighs alike.
+
+    States without a date belong to no period.
+    """
+    period = F.explode(F.array(*[
+        F.struct(F.lit(p).alias("period_type"), F.trunc("date", p).alias("period_start")) for p in ("month", "quarter")]))
+    keys = ("period_type", "period_start", *KPI_KEYS[1:])
+    merge = {"min": F.min, "max": F.max}
+    return states.where(F.col("date").isNotNull()).select("*", period.alias("period")).select("*", "period.*").groupBy(*keys).agg(
+        F.sum("loans").alias("loans"), *[merge.get(c.rsplit("_", 1)[1], F.sum)(c).alias(c) for c in STATE_COLUMNS],
+    ).select(*keys, "loans", *measures())
+
+
 def loan_kpis_customer_join(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The KPIs of the date-blind join of every snapshot line with every loan line of a customer.
 

@@ -124,6 +124,39 @@ def gold_loan_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.kpi_table()
 
 
+def loan_kpi_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Month and quarter KPIs merged from the stored daily states, after the files came in two deliveries."""
+    jobs = open_jobs(spark, folder, "loan-kpi-periods")
+    for hi in (to_micros("2024-02-15 00:00:00"), _now()):
+        jobs.silver_drivers(hi)
+        jobs.silver_loans(hi)
+        jobs.loan_features()
+        jobs.gold_loan_kpis(waiting_only=True)
+    return jobs.kpi_periods_table()
+
+
+def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loan date, the totals of the stored feature table against those of the stored KPI table."""
+    jobs = open_jobs(spark, folder, "kpi-reconciliation")
+    jobs.run_all(_now())
+    return jobs.kpi_checks()
+
+
+def master_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customer master checked against every delivered customer line."""
+    jobs = open_jobs(spark, folder, "master-reconciliation")
+    jobs.silver_customers(_now())
+    jobs.customer_master()
+    return jobs.master_checks()
+
+
+def master_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the customer master that daily runs over the customer files build."""
+    jobs = open_jobs(spark, folder, "master-versions")
+    jobs.silver_customers(_now(), backfill=True)
+    return jobs.master_versions()
+
+
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """All six jobs once, from seeded bookmarks, at a run time after the last file."""
     jobs = open_jobs(spark, folder, "daily-run")

@@ -6,12 +6,12 @@
    bound. A retried batch has the same lower bound and replaces its own partition, so it
    never duplicates rows. The bookmark advances to ``hi`` only after the write.
 2. ``customer_master`` merges the customer versions ingested since its transform bookmark
-   (up to the ingest bookmark) into the master, newest delivery winning, and publishes the
-   merged master as a new version.
+   (up to the ingest bookmark) into the master, newest delivery winning, and rewrites only the
+   hash parts of the master that hold these customers.
 3. ``loan_features`` recomputes the loan dates touched by new loans or new snapshots and
    replaces exactly those date partitions of the feature table.
-4. ``gold_loan_kpis`` rebuilds the KPI table (partitioned by date) from the features; in a
-   daily run only the dates rewritten since the KPIs last caught up are recomputed. Those dates
+4. ``gold_loan_kpis`` rebuilds the KPI table (partitioned by date) from the features. It stores sums
+   and counts, so the KPIs of months and quarters come from it without reading features; in a daily run only the dates rewritten since the KPIs last caught up are recomputed. Those dates
    are stored before the feature bookmarks advance, so a failed KPI job is made up for later.
 
 Every job writes one audit row; a failing job writes an error row and a ``Failed`` audit row
@@ -30,12 +30,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlake.functions.instants import to_micros
+from loanlake.functions.instants import next_midnight, to_micros
 from loanlake.operators import clean, enrich, kpis, quality
+from loanlake.operators.customers import master_checks, master_versions
 from loanlake.operators.latest import latest_by_key, latest_by_key_strict, non_null
 from loanlake.sources.control import KpiBacklog, RunIds, RunLog, Watermarks
 from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, Landing, lines_between
-from loanlake.sources.warehouse import VERSION, Warehouse, observed
+from loanlake.sources.parts import PartedTable
+from loanlake.sources.warehouse import Warehouse, observed
 
 LOG = logging.getLogger("loanlake.jobs")
 
@@ -106,8 +108,9 @@ KPI_SCHEMA = T.StructType(
         T.StructField("currency_type", T.StringType()),
         T.StructField("evaluation_chan", T.StringType()),
         T.StructField("category", T.StringType()),
+        T.StructField("loans", T.LongType()),
     ]
-    + [T.StructField(m, T.DoubleType()) for m in kpis.KPI_MEASURES]
+    + [T.StructField(c, T.LongType() if c.endswith("_count") else T.DoubleType()) for c in kpis.STATE_COLUMNS]
 )
 
 # Tables of the daily jobs: stored schema and partition columns.
@@ -115,7 +118,6 @@ TABLES = {
     SILVER_LOANS: (SILVER_LOANS_SCHEMA, [BATCH]),
     SILVER_DRIVERS: (SILVER_DRIVERS_SCHEMA, [BATCH]),
     SILVER_CUSTOMERS: (SILVER_CUSTOMERS_SCHEMA, [BATCH]),
-    CUSTOMER_MASTER: (MASTER_SCHEMA, [VERSION]),
     LOAN_FEATURES: (FEATURES_SCHEMA, ["date"]),
     LOAN_KPIS: (KPI_SCHEMA, ["date"]),
     SNAPSHOTS_DAILY: (SNAPSHOTS_DAILY_SCHEMA, ["date"]),
@@ -178,6 +180,7 @@ class DailyJobs:
         self.marks = Watermarks(warehouse)
         self.backlog = KpiBacklog(warehouse)
         self.runlog = RunLog(warehouse)
+        self.master = master_store(warehouse)
         self.clock = clock or (lambda: time.time_ns() // 1000)
         self.job_run_id = job_run_id if job_run_id is not None else self.clock()
         self._task_counter = 0
@@ -274,10 +277,16 @@ class DailyJobs:
         return self._silver("silver_drivers", DRIVERS, SILVER_DRIVERS, build, TABLES[SILVER_DRIVERS][1], hi, interrupt,
                             lambda lines: merge_daily_snapshots(self.wh, lines))
 
-    def silver_customers(self, hi: int | str | None = None, interrupt: bool = False) -> TaskRecord:
-        """New customer lines into the change log; a record repeated within a file counts once."""
+    def silver_customers(self, hi: int | str | None = None, interrupt: bool = False, backfill: bool = False) -> TaskRecord:
+        """New customer lines into the change log; a record repeated within a file counts once.
+
+        A ``backfill`` gives each line the ingest time of the daily run at 00:00 UTC that would have read
+        it, so many days load at once and the master can still be read as of each of them.
+        """
 
         def build(lines: DataFrame, at: Column) -> DataFrame:
+            if backfill:
+                at = F.least(at, next_midnight("file_time"))
             typed = clean.typed_customers(lines).select(
                 *clean.CUSTOMER_COLUMNS, at.alias("IngestedDate"), F.col("file_name").alias("InputFile"),
                 "file_time", "line_no",
@@ -302,20 +311,14 @@ class DailyJobs:
             lo = self.marks.get(CUSTOMERS.transform_process)
             hi = self.marks.get(CUSTOMERS.ingest_process)
             batch = self._ingested(SILVER_CUSTOMERS, SILVER_CUSTOMERS_SCHEMA, lo, hi).drop(BATCH)
-            if lo >= hi or not batch.where(F.col("customer_id").isNotNull()).take(1):
-                # Nothing new since the last merge: the master stays as published.
-                rec.rows_read, rec.rows_written, rec.operation = 0, 0, "MERGE"
-                self.marks.set(CUSTOMERS.transform_process, hi)
-                return rec
-            batch, seen = count_rows(batch)
-            batch = batch.where(F.col("customer_id").isNotNull())
-            newest = latest_by_key_strict(batch, ["customer_id"], ["file_time", "InputFile", "line_no"], UNORDERED)
-            current = self.wh.read_version(CUSTOMER_MASTER, MASTER_SCHEMA)
-            merged, kept = count_rows(upsert_newest(current, newest))
-            self.wh.publish_version(CUSTOMER_MASTER, merged)
-            rec.rows_read, rec.rows_written = observed(seen), observed(kept)
-            rec.operation, rec.committed_us = "MERGE", self.clock()
-            self._written("customer_master", interrupt)
+            known = batch.where(F.col("customer_id").isNotNull())
+            newest = latest_by_key_strict(known, ["customer_id"], ["file_time", "InputFile", "line_no"], UNORDERED)
+            rec.rows_read, rec.rows_written, rec.operation = 0, 0, "MERGE"
+            # Without a new version the master stays as published.
+            if lo < hi and self.master.upsert(newest, upsert_newest):
+                rec.rows_read, rec.rows_written = batch.count(), self.master.read().count()
+                rec.committed_us = self.clock()
+                self._written("customer_master", interrupt)
             self.marks.set(CUSTOMERS.transform_process, hi)
         return rec
 
@@ -359,7 +362,7 @@ class DailyJobs:
                 rec.rows_read, rec.rows_written = self._refresh_kpis()
             else:
                 features, seen = count_rows(self.wh.read(LOAN_FEATURES, FEATURES_SCHEMA))
-                out, kept = count_rows(kpis.loan_kpis(features))
+                out, kept = count_rows(kpis.kpi_states(features))
                 self.wh.replace_table(LOAN_KPIS, out, ["date"])
                 self._written("gold_loan_kpis")
                 self.backlog.clear()
@@ -440,7 +443,30 @@ class DailyJobs:
         )
 
     def master_table(self) -> DataFrame:
-        return self.wh.read_version(CUSTOMER_MASTER, MASTER_SCHEMA).select(*clean.CUSTOMER_COLUMNS, *clean.SILVER_LINEAGE)
+        return self.master.read().select(*clean.CUSTOMER_COLUMNS, *clean.SILVER_LINEAGE)
+
+    def master_versions(self) -> DataFrame:
+        """One row per run that changed the master: its time ``built_to`` and the master's rows then.
+
+        ``master_at`` reads any of them.
+        """
+        return master_versions(self.wh.read(SILVER_CUSTOMERS, SILVER_CUSTOMERS_SCHEMA))
+
+    def master_at(self, built_to: int | str) -> DataFrame:
+        """The customer master as the run at ``built_to`` left it, from the change log."""
+        log = self._ingested(SILVER_CUSTOMERS, SILVER_CUSTOMERS_SCHEMA, 0, to_micros(built_to))
+        rows = latest_by_key(non_null(log, ["customer_id"]), ["customer_id"], ["file_time", "InputFile", "line_no"])
+        return rows.select(*clean.CUSTOMER_COLUMNS, *clean.SILVER_LINEAGE)
+
+    def master_checks(self) -> DataFrame:
+        """Faults of the stored master against the landed customer lines that its runs read."""
+        marks = self.marks.get_all()
+        window = lines_between(self.landing[CUSTOMERS.name], _ts(0), _ts(marks[CUSTOMERS.transform_process]))
+        return master_checks(clean.typed_customers(window), self.master_table())
+
+    def kpi_checks(self) -> DataFrame:
+        """Per loan date, whether the stored KPIs add up to the stored features."""
+        return kpis.kpi_reconciliation(self.features_table(), self.kpi_table())
 
     def rejects_table(self, feed: Feed) -> DataFrame:
         """Lines of a feed with a missing or malformed required value, and the cells concerned."""
@@ -457,7 +483,7 @@ class DailyJobs:
     def table_rows(self, job: str) -> int:
         """Rows that the table of a daily job holds now."""
         name = TARGETS[job]
-        table = self.wh.read_version(name, MASTER_SCHEMA) if name == CUSTOMER_MASTER else self.wh.read(name, TABLES[name][0])
+        table = self.master.read() if name == CUSTOMER_MASTER else self.wh.read(name, TABLES[name][0])
         return table.count()
 
     def audit_table(self) -> DataFrame:
@@ -470,7 +496,21 @@ class DailyJobs:
         return runs.join(errors, "taskRunId", "left").select(job.alias("job"), *runs.columns, "error_message")
 
     def kpi_table(self) -> DataFrame:
-        return self.wh.read(LOAN_KPIS, KPI_SCHEMA).select(*kpis.KPI_KEYS, *kpis.KPI_MEASURES)
+        return stored_kpis(self.wh)
+
+    def kpi_periods_table(self) -> DataFrame:
+        """KPIs per month and quarter, from the stored daily states alone."""
+        return kpis.loan_kpi_periods(self.wh.read(LOAN_KPIS, KPI_SCHEMA))
+
+
+def master_store(wh: Warehouse) -> PartedTable:
+    """The customer master of a warehouse."""
+    return PartedTable(wh, CUSTOMER_MASTER, MASTER_SCHEMA, "customer_id")
+
+
+def stored_kpis(wh: Warehouse) -> DataFrame:
+    """The daily KPIs of a warehouse."""
+    return wh.read(LOAN_KPIS, KPI_SCHEMA).select(*kpis.KPI_KEYS, *kpis.measures())
 
 
 def rewrite_features(wh: Warehouse, loans: DataFrame, dates: list, shrinking: bool = False) -> tuple[int, int]:
@@ -495,7 +535,7 @@ def rewrite_kpis(wh: Warehouse, dates: list) -> tuple[int, int]:
     Groups left without features disappear.
     """
     features, seen = count_rows(wh.read(LOAN_FEATURES, FEATURES_SCHEMA).where(F.col("date").isin(dates)))
-    out, kept = count_rows(kpis.loan_kpis(features))
+    out, kept = count_rows(kpis.kpi_states(features))
     wh.replace_values(LOAN_KPIS, out, "date", dates)
     return observed(seen), observed(kept)
 

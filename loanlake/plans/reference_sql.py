@@ -306,6 +306,16 @@ SELECT m.customer_id, m.last_name, m.active_status, s.date AS snapshot_date, s.h
        CAST(coalesce(p.eur_amount, 0) AS DOUBLE) AS eur_amount, p.first_loan_date, p.last_loan_date
 FROM ({MASTER}) m LEFT JOIN last_snap s USING (customer_id) LEFT JOIN per p USING (customer_id)"""
 
+LOAN_KPI_PERIODS_SQL = f"""
+SELECT period_type, CAST(date_trunc(period_type, f.date) AS DATE) AS period_start, payment_period, currency_type,
+       evaluation_chan, category, count(*) AS loans,
+       CAST(sum(loan_amount) AS DOUBLE) AS total_loan_amount, avg(loan_amount) AS avg_loan_amount,
+       CAST(sum(current_debt) AS DOUBLE) AS sum_current_debt, avg(interest_rate) AS avg_interest_rate,
+       min(interest_rate) AS min_interest_rate, max(interest_rate) AS max_interest_rate,
+       avg(health_score) AS avg_score, avg(monthly_salary) AS avg_monthly_salary
+FROM ({FEATURES}) f, (VALUES ('month'), ('quarter')) p(period_type)
+GROUP BY ALL"""
+
 KPI_RECONCILIATION_SQL = f"""
 WITH f AS ({FEATURES}),
 k AS ({_kpis(FEATURES)}),
@@ -448,6 +458,15 @@ UNION ALL SELECT 'duplicate_ids', 0
 UNION ALL SELECT 'stale_rows', 0
 UNION ALL SELECT 'null_id_lines', count(*) FROM customer_feed WHERE NULLIF(customerId, '') IS NULL"""
 
+MASTER_VERSIONS_SQL = f"""
+WITH log AS (
+    SELECT customer_id, to_timestamp(ceil(epoch_us(file_time) / 86400000000) * 86400) AS built_to
+    FROM ({CUSTOMERS}) c WHERE customer_id IS NOT NULL),
+runs AS (SELECT DISTINCT built_to FROM log),
+ids AS (SELECT customer_id, min(built_to) AS since FROM log GROUP BY customer_id)
+SELECT row_number() OVER (ORDER BY built_to) - 1 AS version, built_to, count(*) AS row_count
+FROM runs JOIN ids ON since <= built_to GROUP BY built_to"""
+
 WATERMARK_SEED_SQL = """
 SELECT process_name, watermark_time, seq FROM watermark_log
 UNION ALL

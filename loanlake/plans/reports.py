@@ -56,12 +56,6 @@ def risky_loan_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.risky_loan_exposure(loan_features(spark, folder))
 
 
-def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per loan date, feature totals against KPI totals (both built from the same features)."""
-    features = loan_features(spark, folder)
-    return kpis.kpi_reconciliation(features, kpis.loan_kpis(features))
-
-
 def kpi_restatement(spark: SparkSession, folder: str, t: str = "2024-03-01 00:00:00") -> DataFrame:
     """KPI groups as published from the files up to ``t`` beside today's, for loan dates before ``t``'s day."""
     at, delivered = ts_lit(t), F.col("file_time") <= ts_lit(t)
@@ -339,14 +333,6 @@ def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def master_reconciliation(spark: SparkSession, folder: str, master: DataFrame | None = None) -> DataFrame:
-    """Checks of a customer master against the change log (default: the master rebuilt from it)."""
-    log = inputs.customers(spark, folder)
-    master = master if master is not None else cust.master_from_log(log)
-    null_ids = log.where(F.col("customer_id").isNull())
-    return cust.master_checks(log, master, null_ids)
-
-
 # ---------------------------------------------------------------- run log
 
 

@@ -35,7 +35,7 @@ def test_two_deliveries_equal_one_load(spark, small, scratch):
     master = jobs.master_table().drop("IngestedDate")
     expected = reports.customer_master_as_of(spark, small, "2100-01-01 00:00:00").drop("as_of_file_time")
     assert not mismatches(spark_rows(master), spark_rows(expected))
-    checks = dict(reports.master_reconciliation(spark, small, jobs.master_table()).collect())
+    checks = dict(jobs.master_checks().collect())
     assert checks["ids_in_log"] == checks["ids_in_master"] and checks["stale_rows"] == 0 == checks["duplicate_ids"]
 
 

@@ -21,6 +21,10 @@ TABLE_PAIRS = {
     "loan_daily_partitions": reference_sql.LOAN_DAILY_PARTITIONS_SQL,
     "loan_parse_rejects": reference_sql.LOAN_PARSE_REJECTS_SQL,
     "snapshot_parse_rejects": reference_sql.SNAPSHOT_PARSE_REJECTS_SQL,
+    "kpi_reconciliation": reference_sql.KPI_RECONCILIATION_SQL,
+    "master_reconciliation": reference_sql.MASTER_RECONCILIATION_SQL,
+    "loan_kpi_periods": reference_sql.LOAN_KPI_PERIODS_SQL,
+    "master_versions": reference_sql.MASTER_VERSIONS_SQL,
 }
 
 
