@@ -91,7 +91,10 @@ def _evidence(toxic: Column, clean: Column, toxic_docs: int, clean_docs: int) ->
     """Likelihood ratio of a token's document counts against equal rates in both classes."""
     share = toxic_docs / (toxic_docs + clean_docs)
     n = toxic + clean
-    part = lambda k, p: F.when(k > 0, k * F.log(k / (n * p))).otherwise(0.0)
+
+    def part(k: Column, p: float) -> Column:
+        return F.when(k > 0, k * F.log(k / (n * p))).otherwise(0.0)
+
     return 2 * (part(toxic, share) + part(clean, 1 - share))
 
 
