@@ -301,16 +301,26 @@ class DailyJobs:
 
     # ------------------------------------------------------------------ gold
 
-    def _ingested(self, table: str, schema: T.StructType, lo: int, hi: int) -> DataFrame:
-        rows = self.wh.read(table, schema)
-        return rows.where((F.col("IngestedDate") > _ts(lo)) & (F.col("IngestedDate") <= _ts(hi)))
+    def _since(self, rows: DataFrame, feed: Feed, lo: int) -> DataFrame:
+        """Silver rows of a feed ingested after ``lo``. Only the batches that can hold them are opened.
+
+        A batch is named by the ingest bookmark it started from, so the first one to read starts from the
+        last bookmark up to ``lo``, also where a rewind set ``lo`` between two runs.
+        """
+        first = self.marks.last_before(feed.ingest_process, lo)
+        return rows.where((F.col(BATCH) >= first) & (F.col("IngestedDate") > _ts(lo)))
+
+    def new_customers(self, lo: int, hi: int) -> DataFrame:
+        """Change-log rows ingested after ``lo`` and up to ``hi``."""
+        log = self.wh.read(SILVER_CUSTOMERS, SILVER_CUSTOMERS_SCHEMA)
+        return self._since(log, CUSTOMERS, lo).where(F.col("IngestedDate") <= _ts(hi))
 
     def customer_master(self, interrupt: bool = False) -> TaskRecord:
         """Merge newly ingested customer versions into the master by customer id."""
         with self._task("customer_master", CUSTOMER_MASTER) as rec:
             lo = self.marks.get(CUSTOMERS.transform_process)
             hi = self.marks.get(CUSTOMERS.ingest_process)
-            batch = self._ingested(SILVER_CUSTOMERS, SILVER_CUSTOMERS_SCHEMA, lo, hi).drop(BATCH)
+            batch = self.new_customers(lo, hi).drop(BATCH)
             known = batch.where(F.col("customer_id").isNotNull())
             newest = latest_by_key_strict(known, ["customer_id"], ["file_time", "InputFile", "line_no"], UNORDERED)
             rec.rows_read, rec.rows_written, rec.operation = 0, 0, "MERGE"
@@ -331,8 +341,8 @@ class DailyJobs:
             lo_d, hi_d = marks.get(DRIVERS.transform_process, init), marks.get(DRIVERS.ingest_process, init)
             loans = self._kept(self.wh.read(SILVER_LOANS, SILVER_LOANS_SCHEMA).where(F.col("IngestedDate") <= _ts(hi_l)))
             drivers = self.wh.read(SILVER_DRIVERS, SILVER_DRIVERS_SCHEMA).where(F.col("IngestedDate") <= _ts(hi_d))
-            new_loans = loans.where(F.col("IngestedDate") > _ts(lo_l))
-            new_snaps = non_null(drivers.where(F.col("IngestedDate") > _ts(lo_d)), ["customer_id", "date"])
+            new_loans = self._since(loans, LOANS, lo_l)
+            new_snaps = non_null(self._since(drivers, DRIVERS, lo_d), ["customer_id", "date"])
             dates = affected_dates(loans, new_loans, new_snaps)
             rec.extra["dates"] = dates
             if dates:
@@ -454,7 +464,7 @@ class DailyJobs:
 
     def master_at(self, built_to: int | str) -> DataFrame:
         """The customer master as the run at ``built_to`` left it, from the change log."""
-        log = self._ingested(SILVER_CUSTOMERS, SILVER_CUSTOMERS_SCHEMA, 0, to_micros(built_to))
+        log = self.new_customers(0, to_micros(built_to))
         rows = latest_by_key(non_null(log, ["customer_id"]), ["customer_id"], ["file_time", "InputFile", "line_no"])
         return rows.select(*clean.CUSTOMER_COLUMNS, *clean.SILVER_LINEAGE)
 

@@ -67,6 +67,7 @@ class Watermarks:
         self.spark: SparkSession = warehouse.spark
         self._marks: dict[str, int] | None = None
         self._top = 0
+        self._past: dict[str, set[int]] = {}
         self._held: list[tuple[str, int, int]] | None = None
 
     @contextmanager
@@ -103,6 +104,13 @@ class Watermarks:
         """Current bookmark of ``process`` in epoch microseconds (the initial one if unset)."""
         return self.get_all().get(process, to_micros(INITIAL_WATERMARK))
 
+    def last_before(self, process: str, micros: int) -> int:
+        """The latest bookmark that ``process`` ever had at or before a time (0 if none)."""
+        if process not in self._past:
+            rows = self.log().where(F.col("process_name") == process).select(F.unix_micros("watermark_time").alias("m")).distinct()
+            self._past[process] = {r["m"] for r in rows.collect()} | {m for p, m, _ in self._held or [] if p == process}
+        return max((m for m in self._past[process] if m <= micros), default=0)
+
     def seed(self, processes=wm.PROCESSES) -> None:
         """Add the listed processes at the initial bookmark when absent; never rewrites rows."""
         self.wh.append(WATERMARKS, wm.seed_rows(self.log(), processes))
@@ -123,6 +131,8 @@ class Watermarks:
         self._top += len(entries)
         for p, m in marks:
             self._marks[p] = m
+            if p in self._past:
+                self._past[p].add(m)
 
     def rewind(self, process: str, micros: int) -> None:
         """Set a transform bookmark back so its input is processed again."""

@@ -1,15 +1,16 @@
 """Parquet tables under one root folder, written so that a failed or repeated write is safe.
 
-Three write patterns cover every table of the daily jobs:
+Four write patterns cover every table of the daily jobs:
 
 * **Partition replace** (silver tables, features, daily partitions): the frame is written
   with dynamic partition overwrite, so exactly the partitions present in the frame are
   replaced and all others are untouched. A batch written under its own partition value can
   be rerun any number of times without duplicating rows.
-* **Versioned replace** (customer master, KPIs): each publish writes the whole table as a
+* **Versioned replace** (streamed totals): each publish writes the whole table as a
   new ``version=N`` partition; readers take the highest version. The commit protocol makes
   the new partition visible only when it is complete, so readers never see a half-written
   table, and older versions remain readable for time travel.
+* **Hash parts** (customer master, ``loanlake.sources.parts``): an upsert adds files for the parts it changes.
 * **Append** (watermarks, audit and error logs): small control rows added per run.
 
 Spark's file commit protocol provides the atomicity; no metadata store is needed. Paths can

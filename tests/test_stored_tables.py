@@ -84,3 +84,19 @@ def test_upsert_keeps_files_of_untouched_parts(spark, small, scratch):
     after = set(jobs.master.read().inputFiles())
     assert len(before - after) == 1 == len(after - before) and len(before) > 2
     assert jobs.master_table().count() == rows and jobs.master_table().where("last_name = 'made up'").count() == 1
+
+
+def test_a_run_opens_only_new_batches(spark, small):
+    jobs = daily.open_jobs(spark, small, "new-batches")
+    runs = [to_micros(t) for t in ("2024-01-20", "2024-02-20", "2024-03-20")]
+    for hi in runs:
+        jobs.silver_customers(hi)
+    log = jobs.wh.read("silver_customers")
+    # Also where a rewind leaves the bookmark between two runs.
+    for lo in (0, runs[0], runs[0] + 1, runs[1] - 1, runs[1], runs[2]):
+        new = jobs.new_customers(lo, LATER)
+        assert new.count() == log.where(F.unix_micros("IngestedDate") > lo).count()
+        first = max((r for r in runs if r <= lo), default=0)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(batch" in plan and (first == 0 or f">= {first})" in plan)
+    assert jobs.new_customers(runs[1], LATER).select("batch").distinct().count() == 1
