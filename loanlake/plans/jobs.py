@@ -304,10 +304,9 @@ class DailyJobs:
     def _since(self, rows: DataFrame, feed: Feed, lo: int) -> DataFrame:
         """Silver rows of a feed ingested after ``lo``. Only the batches that can hold them are opened.
 
-        A batch is named by the ingest bookmark it started from, so the first one to read starts from the
-        last bookmark up to ``lo``, also where a rewind set ``lo`` between two runs.
+        A batch is named by the ingest bookmark that its run started from.
         """
-        first = self.marks.last_before(feed.ingest_process, lo)
+        first = self.marks.first_batch_after(feed.ingest_process, lo)
         return rows.where((F.col(BATCH) >= first) & (F.col("IngestedDate") > _ts(lo)))
 
     def new_customers(self, lo: int, hi: int) -> DataFrame:

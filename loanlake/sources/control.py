@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ class Watermarks:
         self.spark: SparkSession = warehouse.spark
         self._marks: dict[str, int] | None = None
         self._top = 0
-        self._past: dict[str, set[int]] = {}
+        self._past: dict[str, list[int]] = {}
         self._held: list[tuple[str, int, int]] | None = None
 
     @contextmanager
@@ -104,12 +105,17 @@ class Watermarks:
         """Current bookmark of ``process`` in epoch microseconds (the initial one if unset)."""
         return self.get_all().get(process, to_micros(INITIAL_WATERMARK))
 
-    def last_before(self, process: str, micros: int) -> int:
-        """The latest bookmark that ``process`` ever had at or before a time (0 if none)."""
+    def first_batch_after(self, process: str, micros: int) -> int:
+        """The earliest bookmark from which a run of ``process`` went on to a later time than ``micros``.
+
+        Without such a run it is the current bookmark. Bookmarks count in the order they were set, so it holds also
+        where one was set back.
+        """
         if process not in self._past:
-            rows = self.log().where(F.col("process_name") == process).select(F.unix_micros("watermark_time").alias("m")).distinct()
-            self._past[process] = {r["m"] for r in rows.collect()} | {m for p, m, _ in self._held or [] if p == process}
-        return max((m for m in self._past[process] if m <= micros), default=0)
+            log = self.log().where(F.col("process_name") == process).select("seq", F.unix_micros("watermark_time").alias("m"))
+            self._past[process] = [r["m"] for r in log.orderBy("seq").collect()] + [m for p, m, _ in self._held or [] if p == process]
+        past = self._past[process]
+        return min((start for start, end in pairwise(past) if end > micros), default=past[-1] if past else 0)
 
     def seed(self, processes=wm.PROCESSES) -> None:
         """Add the listed processes at the initial bookmark when absent; never rewrites rows."""
@@ -132,7 +138,7 @@ class Watermarks:
         for p, m in marks:
             self._marks[p] = m
             if p in self._past:
-                self._past[p].add(m)
+                self._past[p].append(m)
 
     def rewind(self, process: str, micros: int) -> None:
         """Set a transform bookmark back so its input is processed again."""
