@@ -36,6 +36,7 @@ from loanlake.operators.customers import master_checks, master_versions
 from loanlake.operators.latest import latest_by_key, latest_by_key_strict, non_null
 from loanlake.sources.control import KpiBacklog, RunIds, RunLog, Watermarks
 from loanlake.sources.feeds import CUSTOMERS, DRIVERS, LOANS, Feed, Landing, lines_between
+from loanlake.sources.history import BoundedHistory
 from loanlake.sources.parts import PartedTable
 from loanlake.sources.warehouse import Warehouse, observed
 
@@ -522,14 +523,18 @@ def stored_kpis(wh: Warehouse) -> DataFrame:
     return wh.read(LOAN_KPIS, KPI_SCHEMA).select(*kpis.KPI_KEYS, *kpis.measures())
 
 
+def snapshot_history(wh: Warehouse) -> BoundedHistory:
+    """The deduplicated daily snapshots, with each customer's last one before a month stored apart."""
+    return BoundedHistory(wh, SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA)
+
+
 def rewrite_features(wh: Warehouse, loans: DataFrame, dates: list, shrinking: bool = False) -> tuple[int, int]:
     """Replaces the features of the given loan dates; returns how many loans they have, and how many with a snapshot.
 
     With ``shrinking`` a date may lose all its features, as after a withdrawal.
     """
     in_dates, seen = count_rows(loans.where(F.col("date").isin(dates) & F.col("customer_id").isNotNull()))
-    # The deduplicated daily snapshots, pruned to dates that can serve these loans.
-    snaps = wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date") <= F.lit(max(dates)))
+    snaps = snapshot_history(wh).read(min(dates), max(dates))
     features, kept = count_rows(enrich.enrich_as_of(in_dates, snaps))
     if shrinking:
         wh.replace_values(LOAN_FEATURES, features, "date", dates)
@@ -558,20 +563,26 @@ def merge_daily_snapshots(wh: Warehouse, lines: DataFrame) -> None:
     same table. The touched dates are bounded by the calendar and listed for static
     partition pruning.
     """
-    new = clean.typed_drivers(lines).withColumnRenamed("file_name", "InputFile")
-    merge_newest_by_day(wh, SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA, new)
+    merge_snapshots(wh, clean.typed_drivers(lines))
+
+
+def merge_snapshots(wh: Warehouse, typed: DataFrame) -> None:
+    """As ``merge_daily_snapshots``, for lines already typed. Late ones also reach the stored past of later months."""
+    new = typed.withColumnRenamed("file_name", "InputFile")
+    snapshot_history(wh).refresh(merge_newest_by_day(wh, SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA, new))
 
 
-def merge_newest_by_day(wh: Warehouse, table: str, schema: T.StructType, new: DataFrame) -> None:
-    """Merge rows into a table of one row per (customer_id, date), partitioned by date; the newest
-    delivery of a key wins and rows without a customer or date are left out."""
+def merge_newest_by_day(wh: Warehouse, table: str, schema: T.StructType, new: DataFrame) -> list:
+    """Merge rows into a table of one row per (customer_id, date), partitioned by date, and return the dates
+    written. The newest delivery of a key wins and rows without a customer or date are left out."""
     new = non_null(new, ["customer_id", "date"]).select(*schema.fieldNames())
     dates = [r["date"] for r in new.select("date").distinct().collect()]
     if not dates:
-        return
+        return []
     stored = wh.read(table, schema).where(F.col("date").isin(dates)).select(*new.columns)
     merged = latest_by_key(new.unionByName(stored), ["customer_id", "date"], ["file_time", "InputFile", "line_no"])
     wh.replace_partitions(table, merged, ["date"], rebalance=True)
+    return dates
 
 
 def upsert_newest(target: DataFrame, source: DataFrame, key: str = "customer_id",

@@ -25,6 +25,8 @@ from loanlake.plans.jobs import (
     affected_dates,
     merge_daily_snapshots,
     merge_newest_by_day,
+    merge_snapshots,
+    snapshot_history,
 )
 from loanlake.session import new_work_folder
 from loanlake.sources.control import WATERMARKS, RunIds, RunLog, Watermarks
@@ -180,11 +182,11 @@ def merge_customer_days(wh: Warehouse, loans: DataFrame, snapshots: DataFrame) -
     written again. Merging the same lines again, or other groupings of them, gives the same table.
     """
     merge_newest_by_day(wh, DAY_LOANS, LOANS_DAILY_SCHEMA, loans.withColumnRenamed("file_name", "InputFile"))
-    merge_newest_by_day(wh, SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA, snapshots.withColumnRenamed("file_name", "InputFile"))
+    merge_snapshots(wh, snapshots)
     stored = wh.read(DAY_LOANS, LOANS_DAILY_SCHEMA)
     dates = affected_dates(stored, loans, non_null(snapshots, ["customer_id", "date"]))
     if dates:
-        known = wh.read(SNAPSHOTS_DAILY, SNAPSHOTS_DAILY_SCHEMA).where(F.col("date") <= F.lit(max(dates)))
+        known = snapshot_history(wh).read(min(dates), max(dates))
         features = enrich.enrich_as_of(stored.where(F.col("date").isin(dates)), known)
         wh.replace_partitions(DAY_FEATURES, features, ["date"], rebalance=True)
 
