@@ -56,7 +56,26 @@ def test_long_chains_are_one_component(spark):
     assert got == {n: 0 for n in range(1, 200)}
 
 
-def test_vectors_link_by_cosine(spark):
+def test_comparisons_grow_slower_than_the_square():
+    # Made-up vectors in a few wide directions, as embeddings of texts have them.
+    rng = np.random.default_rng(4)
+    widths = 0.8 ** np.arange(32)
+
+    def comparisons(n):
+        x = rng.normal(size=(n, 32)) * widths + 0.3 * widths
+        units = x / np.linalg.norm(x, axis=1, keepdims=True)
+        depth = embeddings.splits(n, 100)
+        _, cell, home = embeddings.cells(units, 0.1, depth, embeddings.fit_axes(units[:500], depth))
+        here = np.unique(cell, return_inverse=True)[1]
+        return (np.bincount(here) * np.bincount(here, home)).sum() / n
+
+    few, many = comparisons(1000), comparisons(16_000)
+    assert many < 8 * few and many < 0.5 * 16_000
+
+
+@pytest.mark.parametrize("home_rows", [2, 16_384])
+def test_vectors_link_by_cosine(spark, monkeypatch, home_rows):
+    monkeypatch.setattr(embeddings.splits, "__defaults__", (home_rows,))
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(25, 12))
     vectors = [(c + rng.normal(scale=0.12, size=12)).tolist() for c in centres for _ in range(6)]
