@@ -2,8 +2,9 @@
 
 A rule reads ``host/path``: it fits the host and its subdomains, and paths that start with
 the given one. ``*`` stands for any text; a rule that begins with ``*`` may start anywhere.
-Each rule is filed under the one of its whole words that occurs in the fewest URLs. The
-words of a URL fetch the rules filed under them, and only those run as regular expressions.
+Each rule is filed under the one of its tokens that occurs in the fewest URLs. The tokens of
+a URL fetch the rules filed under them, and only those run as regular expressions. Tokens are
+whole words and, for words that a rule gives only in part, runs of three letters or digits.
 """
 
 from __future__ import annotations
@@ -37,8 +38,14 @@ def words(c: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(lower_ascii(c), r"[^0-9a-z]+"), ""))
 
 
+def parts(word_list: Column) -> Column:
+    """The distinct runs of three characters in words, marked so that none equals a word."""
+    return F.array_distinct(F.flatten(F.transform(F.filter(word_list, lambda w: F.length(w) >= 3), lambda w: F.transform(
+        F.sequence(F.lit(1), F.length(w) - 2), lambda i: F.concat(F.lit("~"), F.substring(w, i, 3))))))
+
+
 def compile_rules(rules: DataFrame) -> DataFrame:
-    """Rules (pattern, verdict) with their regular expression and the whole words they need.
+    """Rules (pattern, verdict) with their regular expression, and the whole words and word parts they need.
 
     A word counts only where separators enclose it in the pattern: ``/en/1`` also fits
     ``/en/123``, so ``1`` need not be a word of the URL. Null and empty patterns are left out.
@@ -50,15 +57,17 @@ def compile_rules(rules: DataFrame) -> DataFrame:
     start = F.when(p.startswith("*"), F.lit("(?s)^")).otherwise(F.lit(r"(?s)^(?:[^/]*\.)?"))
     end = F.when(p.contains("/") | p.startswith("*"), F.lit("")).otherwise(F.lit("(?=/|$)"))
     return rules.where(F.length(p) > 0).select(
-        p, "verdict", F.concat(start, quoted, end).alias("regex"), F.array_distinct(inner).alias("needs")).distinct()
+        p, "verdict", F.concat(start, quoted, end).alias("regex"), F.array_distinct(inner).alias("needs"),
+        parts(words(p)).alias("need_parts")).distinct()
 
 
 def file_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
-    """Each compiled rule under its rarest word (column ``word``) among ``urls`` (column ``words``).
+    """Each compiled rule under its rarest token (column ``word``) among ``urls`` (column ``words``).
 
-    Rules without a whole word are filed under the empty word, which every URL looks up.
+    Only rules that hold neither a whole word nor three letters in a row are filed under the empty
+    word, which every URL looks up.
     """
-    needed = rules.select("pattern", F.explode("needs").alias("word"))
+    needed = rules.select("pattern", F.explode(F.concat("needs", "need_parts")).alias("word"))
     seen = urls.select(F.explode("words").alias("word")).join(needed.select("word").distinct(), "word", "left_semi") \
         .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     rarest = needed.join(seen, "word", "left").groupBy("pattern").agg(
@@ -77,7 +86,7 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
         "path", path(F.col(url)))
     target = F.concat("host", "path")
     places = pages.select(target.alias("_place")).distinct().where("_place != ''") \
-        .withColumn("words", words(F.col("_place")))
+        .withColumn("words", words(F.col("_place"))).withColumn("words", F.concat("words", parts(F.col("words"))))
     filed = file_rules(compile_rules(rules), places)
     best = (
         places.select("_place", F.explode(F.array_append("words", F.lit(""))).alias("word"))

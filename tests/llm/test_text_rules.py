@@ -47,3 +47,25 @@ def test_longest_rule_wins_and_prefixes_fit(spark):
 def test_words_at_an_open_end_are_not_needed(spark):
     rules = urls.compile_rules(urls.rule_table(spark, [("example.org/en/1", "block")])).collect()
     assert sorted(rules[0]["needs"]) == ["en", "example", "org"]
+
+
+def test_index_finds_what_running_every_rule_finds(spark):
+    # Made-up patterns, open at either end or in the middle, over made-up addresses.
+    patterns = ["*casino-", "*spam-", "*bets*", "shop.com/en/1", "*a*", "org/*pills", "*-x.", "Ex.org/A", "*/wp-login.php"]
+    parts = ["my-casino-1", "spamspam-x", "bestbets", "shop", "x", "Ex", "cart-x.y", "pills", "pill"]
+    made = [f"http://{a}.{t}/{b}" for a in parts for t in ("com", "org") for b in ("en/12", "A/pills", "wp-login.php", "Casino-", "")]
+    compiled = urls.compile_rules(urls.rule_table(spark, [(p, "block") for p in patterns]))
+    got = {r["url"]: (r["host"] + r["path"], r["rule"]) for r in urls.judge(
+        spark.createDataFrame([(u,) for u in made], "url string"), urls.rule_table(spark, [(p, "block") for p in patterns])).collect()}
+    places = spark.createDataFrame([(u, place) for u, (place, _) in got.items()], "url string, place string")
+    fits = places.crossJoin(compiled).selectExpr("url", "pattern", "place rlike regex as fits").where("fits").collect()
+    for u in made:
+        fitting = sorted((-len(r["pattern"]), r["pattern"]) for r in fits if r["url"] == u)
+        assert got[u][1] == (fitting[0][1] if fitting else None)
+    assert {rule for _, rule in got.values()} >= {"*casino-", "*spam-", "*bets*", "*a*", "*-x."}
+
+
+def test_only_rules_without_a_token_run_everywhere(spark):
+    rules = urls.compile_rules(urls.rule_table(spark, [(p, "block") for p in (*urls.BLOCKED_PATTERNS, "*a*")]))
+    places = spark.createDataFrame([(["en"],)], "words array<string>")
+    assert [r["pattern"] for r in urls.file_rules(rules, places).where("word = ''").collect()] == ["*a*"]
