@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.llm.tables import broadcast_if_small, stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Words in host names and paths that mark pages unfit for a training corpus.
@@ -87,7 +89,9 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     target = F.concat("host", "path")
     places = pages.select(target.alias("_place")).distinct().where("_place != ''") \
         .withColumn("words", words(F.col("_place"))).withColumn("words", F.concat("words", parts(F.col("words"))))
-    filed = file_rules(compile_rules(rules), places)
+    # Stored first, the rules have a known size: a small set goes to the URLs, whose tokens then need no shuffle.
+    spark = pages.sparkSession
+    filed = broadcast_if_small(stored(spark, file_rules(compile_rules(rules), places), "url-rules"))
     best = (
         places.select("_place", F.explode(F.array_append("words", F.lit(""))).alias("word"))
         .join(filed, "word")
