@@ -85,3 +85,17 @@ def test_replays_one_state_for_each_day_and_delivery(spark, monkeypatch):
         "explode(array(TIMESTAMP'2024-01-01', TIMESTAMP'2024-01-03')) file_time").selectExpr(
         "*", "1 monthly_salary", "if(line_no = 499, day(file_time), 7) health_score", "1.5D current_debt", "'x' category", "true risky_customer_flag")
     assert late_snapshot_loans(loans, snaps).count() == 1
+
+
+def test_customers_are_replayed_together(spark):
+    # Made-up rows: 300 customers, each with a snapshot that changes after the loan, in few calls for batches of rows.
+    loans = spark.range(300).selectExpr(
+        "'l' file_name", "int(id) line_no", "'c' || id customer_id", "DATE'2024-01-05' date", "TIMESTAMP'2024-01-02' file_time")
+    snaps = spark.range(600).selectExpr(
+        "'s' file_name", "int(id) line_no", "'c' || (id div 2) customer_id", "DATE'2024-01-01' + int(id % 2) date",
+        "TIMESTAMP'2024-01-01' + make_interval(0, 0, 0, int(id % 2) * 5) file_time", "int(id) health_score",
+        "1 monthly_salary", "1.5D current_debt", "'x' category", "true risky_customer_flag")
+    changed = late_snapshot_loans(loans, snaps)
+    assert "FlatMapCoGroupsInPandas" not in changed._jdf.queryExecution().toString()
+    got = {tuple(map(str, r)) for r in changed.select("customer_id", "known_snapshot_date", "final_snapshot_date").collect()}
+    assert got == {(f"c{i}", "2024-01-01", "2024-01-02") for i in range(300)}
