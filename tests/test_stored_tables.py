@@ -9,7 +9,7 @@ from compare import mismatches, spark_rows
 from loanlake.functions.instants import to_micros
 from loanlake.operators import kpis
 from loanlake.plans import daily, reports
-from loanlake.plans.jobs import LOAN_KPIS, upsert_newest
+from loanlake.plans.jobs import LOAN_KPIS, SILVER_LOANS, SILVER_LOANS_SCHEMA, upsert_newest
 
 LATER = to_micros("2025-01-01 00:00:00")
 
@@ -100,3 +100,9 @@ def test_a_run_opens_only_new_batches(spark, small):
         plan = new._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(batch" in plan and (first == 0 or f">= {first})" in plan)
     assert jobs.new_customers(runs[1], LATER).select("batch").distinct().count() == 1
+
+
+def test_loans_are_not_shuffled_to_leave_out_withdrawn_files(spark, small):
+    jobs = daily.open_jobs(spark, small, "withdrawn-plan")
+    plan = jobs._kept(jobs.wh.read(SILVER_LOANS, SILVER_LOANS_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
