@@ -1,4 +1,4 @@
-"""Loan files sent again: right rows, without grouping or moving every line."""
+"""Repeated loan lines and files sent again: right rows, without grouping or moving every line."""
 
 from __future__ import annotations
 
@@ -39,3 +39,10 @@ def test_only_files_with_equal_lines_are_copies(spark, no_guesses):
     assert sorted(map(tuple, found.collect())) == [("again", "z", 4), ("copy", "z", 4)]
     # Lines are counted by their cells only for files that may be copies.
     assert not re.search(r"keys=\[file_name#\d+, ", plan(found))
+
+
+def test_only_lines_that_may_repeat_are_grouped_by_their_cells(spark, no_guesses):
+    lines = loan_lines(spark, {"x": ["a", "b", "b", None, ""], "y": ["a", "c", None]})
+    found = quality.repeated_lines(lines, LOANS)
+    assert {r["customerId"]: (r["occurrences"], r["files"]) for r in found.collect()} == {"a": (2, 2), "b": (2, 1), None: (2, 2)}
+    assert "LeftSemi" in plan(found)
