@@ -1,4 +1,4 @@
-"""Repeated loan lines and files sent again: right rows, without grouping or moving every line."""
+"""Repeated loan lines, files sent again and quantiles: right rows, without grouping or moving every line."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.operators import quality
+from loanlake.plans import reports
 from loanlake.sources.feeds import LOANS
 
 
@@ -46,3 +47,7 @@ def test_only_lines_that_may_repeat_are_grouped_by_their_cells(spark, no_guesses
     found = quality.repeated_lines(lines, LOANS)
     assert {r["customerId"]: (r["occurrences"], r["files"]) for r in found.collect()} == {"a": (2, 2), "b": (2, 1), None: (2, 2)}
     assert "LeftSemi" in plan(found)
+
+
+def test_quantiles_leave_loans_where_they_are(spark, small, no_guesses):
+    assert "SortMergeJoin" not in plan(reports.approx_loan_amount_quantiles(spark, small))
