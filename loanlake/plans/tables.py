@@ -106,7 +106,8 @@ def load_daily_loans(wh: Warehouse, lines: DataFrame) -> None:
     Each line's delivery is the UTC day of its file's time. Files and even lines of a file may share a
     partition, so the partitions of the lines given are rewritten with all other stored lines.
     Loading a file, a day, a date or any other part again never duplicates or loses a line, and a late
-    line for an old date adds a partition next to earlier deliveries.
+    line for an old date adds a partition next to earlier deliveries. The pairs of days to rewrite are
+    sent to the stored lines, so these are not shuffled and partitions of other deliveries not opened.
     """
     typed = clean.typed_loans(lines).select(
         *clean.LOAN_COLUMNS, F.col("file_name").alias("InputFile"), "line_no",
@@ -115,7 +116,7 @@ def load_daily_loans(wh: Warehouse, lines: DataFrame) -> None:
     if wh.exists(DAILY_LOANS):
         given = typed.select(F.col("date").alias("_date"), F.col("delivery").alias("_delivery")).distinct()
         stored = wh.read(DAILY_LOANS)
-        touched = stored.join(given, stored["date"].eqNullSafe(F.col("_date")) & (stored["delivery"] == F.col("_delivery")), "left_semi")
+        touched = stored.join(F.broadcast(given), stored["date"].eqNullSafe(F.col("_date")) & (stored["delivery"] == F.col("_delivery")), "left_semi")
         others = touched.join(typed.select("InputFile", "line_no"), ["InputFile", "line_no"], "left_anti")
         typed = typed.unionByName(others.select(typed.columns))
     wh.replace_partitions(DAILY_LOANS, typed, ["date", "delivery"], rebalance=True)

@@ -1,4 +1,4 @@
-"""Repeated loan lines, files sent again and quantiles: right rows, without grouping or moving every line."""
+"""Repeated loan lines, files sent again, quantiles and reloads: right rows, without grouping or moving every line."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.operators import quality
-from loanlake.plans import reports
+from loanlake.plans import reports, tables
 from loanlake.sources.feeds import LOANS
+from loanlake.sources.warehouse import Warehouse
 
 
 @pytest.fixture()
@@ -51,3 +52,19 @@ def test_only_lines_that_may_repeat_are_grouped_by_their_cells(spark, no_guesses
 
 def test_quantiles_leave_loans_where_they_are(spark, small, no_guesses):
     assert "SortMergeJoin" not in plan(reports.approx_loan_amount_quantiles(spark, small))
+
+
+def test_a_reload_leaves_stored_loans_where_they_are(spark, scratch, no_guesses):
+    written = []
+
+    class Watched(Warehouse):
+        def replace_partitions(self, name, df, by, rebalance=False):
+            written.append(plan(df))
+            super().replace_partitions(name, df, by, rebalance)
+
+    lines = loan_lines(spark, {"x": ["a", "b", "b"], "y": ["a", None]})
+    wh = Watched(spark, scratch)
+    for part in (lines, lines.where("file_name = 'y'"), lines.where("line_no = 3")):
+        tables.load_daily_loans(wh, part)
+    assert wh.read(tables.DAILY_LOANS).count() == 5
+    assert "LeftSemi" in written[-1] and not re.search("SortMergeJoin .*LeftSemi", written[-1])
