@@ -80,3 +80,12 @@ def test_driver_defaults_and_flags(spark):
     ]
     documented = [r[0] for r in typed_drivers(lines, 40, "flag").select("flag").collect()]
     assert documented == [True, False, False, False, False]
+
+
+def test_loan_dates_are_cast_without_a_format(spark):
+    # Made-up cells around the calendar's edges.
+    texts = ["29/02/2024", "29/02/2023", "31/12/9999", "01/01/0001", "01/01/0000", "00/01/2024", "01/13/2024", "15/10/1582", "05/10/1582", " 1/01/2024", "01/01/2024\n"]
+    frame = spark.createDataFrame([(t,) for t in texts], "c string")
+    got = frame.select(loan_date_cell("c").cast("string").alias("d"))
+    assert [r["d"] for r in got.collect()] == ["2024-02-29", None, "9999-12-31", "0001-01-01", None, None, None, "1582-10-15", "1582-10-05", None, None]
+    assert "gettimestamp" not in got._jdf.queryExecution().optimizedPlan().toString().lower()
